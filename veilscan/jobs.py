@@ -256,3 +256,71 @@ def resume_database_scan(spark, root):
 
 def threshold_sweep(spark, root):
     return S.threshold_sweep(spark, scan_targets(spark, root), rules_in_force(spark, root))
+
+
+# --- metadata and tagging ----------------------------------------------------
+
+def tag_log_for(spark: SparkSession, root: str, job: str, run_id: str):
+    """The folder's tag log, with this run's appends kept in the shared folder."""
+    from veilscan.session import job_path
+    from veilscan.sources.metadata import TagLog
+
+    return TagLog(spark, table(spark, root, "tag_log"), job_path(spark, job, run_id, "tag_log"))
+
+
+def tag_sync_for(spark: SparkSession, root: str, job: str, run_id: str | None = None, tag_log=None):
+    """A tag sync over the folder's search hits, lookups and recorded service replies.
+
+    Without ``tag_log`` the run appends to a log of its own over the folder's tag log.
+    """
+    from veilscan.plans.sync import TagSync
+    from veilscan.session import new_run_id
+    from veilscan.sources.metadata import RecordedService
+
+    run_id = run_id or new_run_id()
+    replies = table(spark, root, "api_replies")
+    return TagSync(
+        spark, table(spark, root, "entity_hits"), table(spark, root, "entity_lookups"), replies,
+        RecordedService(replies), tag_log or tag_log_for(spark, root, job, run_id), run_id, job,
+    )
+
+
+def read_entities(spark: SparkSession, root: str) -> DataFrame:
+    from veilscan.sources.metadata import read_entities as entities
+
+    return entities(table(spark, root, "entity_hits"))
+
+
+def duplicate_entity_names(spark: SparkSession, root: str) -> DataFrame:
+    from veilscan.operators.tagging import duplicate_entity_names as dups
+    from veilscan.sources.metadata import read_entities as entities
+
+    return dups(entities(table(spark, root, "entity_hits")))
+
+
+def catalog_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per db, scannable catalog columns with a metadata entity and with the PII tag."""
+    from veilscan.operators import tagging as G
+
+    cols = T.catalog_string_columns(table(spark, root, "catalog_columns")).where("scannable")
+    requests = G.column_requests(cols.select("db", "table_name", "column_name", F.lit(None).cast("string").alias("entity")))
+    sync = tag_sync_for(spark, root, "catalog_tag_coverage")
+    state = G.with_tag_state(sync.resolve(requests), sync.tag_log.frame())
+    return G.catalog_tag_coverage(state)
+
+
+def scan_and_tag(spark: SparkSession, root: str, settings_json: str | None = None) -> DataFrame:
+    """Read settings, scan database crm, then tag its flagged columns and tables.
+
+    Tables that fail are rows of the scan's table verdicts; requests that fail
+    are rows with their outcome. Settings keys that are missing take defaults.
+    """
+    from veilscan.operators.tagging import tag_requests
+    from veilscan.plans.settings import parse_settings
+
+    settings = parse_settings(settings_json)
+    scan = _database_scan(spark, root, settings)
+    scan.rule_report()
+    verdicts = scan.run().column_verdicts()
+    outcomes = tag_sync_for(spark, root, "scan_and_tag").run(tag_requests(verdicts))
+    return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")

@@ -18,7 +18,7 @@ from veilscan.operators import detect as D
 from veilscan.operators import labels as L
 from veilscan.operators import verdicts as V
 from veilscan.operators.dictionary import detect_terms
-from veilscan.operators.sampling import sample_columns
+from veilscan.operators.sampling import sample_columns as sample_cells
 from veilscan.plans import scan as S
 from veilscan.plans.settings import ScanSettings
 from veilscan.sources import tables as T
@@ -79,8 +79,8 @@ def guard_short(spark: SparkSession, root: str) -> DataFrame:
     return C.guard_short(all_cells(spark, root))
 
 
-def sample(spark: SparkSession, root: str) -> DataFrame:
-    return sample_columns(all_cells(spark, root)).select(*C.CELL_KEY, "value", "pos")
+def sample_columns(spark: SparkSession, root: str) -> DataFrame:
+    return sample_cells(all_cells(spark, root)).select(*C.CELL_KEY, "value", "pos")
 
 
 # --- detection ---------------------------------------------------------------
@@ -324,3 +324,125 @@ def scan_and_tag(spark: SparkSession, root: str, settings_json: str | None = Non
     verdicts = scan.run().column_verdicts()
     outcomes = tag_sync_for(spark, root, "scan_and_tag").run(tag_requests(verdicts))
     return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")
+
+
+# --- profiles and prevalence -------------------------------------------------
+
+def _scan_columns(spark: SparkSession, root: str) -> DataFrame:
+    return T.string_columns(spark, scan_targets(spark, root))
+
+
+def column_profile(spark, root):
+    from veilscan.operators.profile import column_profile as profile
+
+    return profile(all_cells(spark, root), _scan_columns(spark, root))
+
+
+def frequent_values(spark, root):
+    from veilscan.operators.profile import frequent_values as frequent
+
+    return frequent(all_cells(spark, root))
+
+
+def heavy_values(spark, root):
+    from veilscan.operators.profile import heavy_values as heavy
+
+    return heavy(all_cells(spark, root))
+
+
+def approx_distinct_values(spark, root):
+    from veilscan.operators.profile import approx_distinct_values as approx
+
+    return approx(all_cells(spark, root), _scan_columns(spark, root))
+
+
+def value_length_quantiles(spark, root):
+    from veilscan.operators.profile import value_length_quantiles as quantiles
+
+    return quantiles(all_cells(spark, root))
+
+
+def entity_prevalence(spark, root):
+    from veilscan.operators.prevalence import entity_prevalence as prevalence
+
+    return prevalence(all_cells(spark, root), rules_in_force(spark, root))
+
+
+def approx_entity_prevalence(spark, root):
+    from veilscan.operators.prevalence import approx_entity_prevalence as approx
+
+    return approx(all_cells(spark, root), rules_in_force(spark, root))
+
+
+def rule_hit_counts(spark, root):
+    from veilscan.operators.prevalence import rule_hit_counts as counts
+
+    return counts(all_cells(spark, root), rules_in_force(spark, root))
+
+
+# --- where personal data sits ------------------------------------------------
+
+def contact_pii_leaks(spark, root):
+    from veilscan.operators.links import contact_pii_leaks as leaks
+
+    return leaks(table(spark, root, "tickets"), table(spark, root, "contacts"))
+
+
+def subject_mentions(spark, root):
+    from veilscan.operators.links import subject_mentions as mentions
+
+    return mentions(all_cells(spark, root), table(spark, root, "contacts"))
+
+
+def shared_pii_values(spark, root):
+    from veilscan.operators.links import shared_pii_values as shared
+
+    return shared(all_cells(spark, root))
+
+
+def identity_clusters(spark, root):
+    from veilscan.operators.links import identity_clusters as clusters
+
+    return clusters(table(spark, root, "contacts"), table(spark, root, "payments"))
+
+
+def pii_by_day(spark, root):
+    from veilscan.operators.tickets import pii_by_day as by_day
+
+    return by_day(table(spark, root, "tickets"), rules_in_force(spark, root))
+
+
+def pii_by_contact(spark, root):
+    from veilscan.operators.tickets import pii_by_contact as by_contact
+
+    return by_contact(table(spark, root, "tickets"), rules_in_force(spark, root))
+
+
+def pii_inventory(spark, root):
+    from veilscan.operators.verdicts import pii_inventory as inventory
+
+    return inventory(full_scan_database(spark, root))
+
+
+# --- reports -----------------------------------------------------------------
+
+def write_scan_report(spark, root):
+    """Scan, write the column verdicts as a report partitioned by db, return it as read back."""
+    from veilscan.plans.report import write_report
+    from veilscan.session import job_path
+
+    scan = _database_scan(spark, root).run()
+    path = job_path(spark, "write_scan_report", scan.run_id, "report")
+    write_report(scan.column_verdicts(), path, scan.run_id)
+    return write_report(scan.column_verdicts(), path, scan.run_id)
+
+
+def upsert_column_verdicts(spark, root):
+    """Keep the sampled scan's verdicts, then merge a full scan's verdicts into them."""
+    from veilscan.plans.report import VerdictTable
+    from veilscan.session import job_path, new_run_id
+
+    kept = VerdictTable(spark, job_path(spark, "upsert_column_verdicts", new_run_id(), "verdicts"))
+    kept.merge(_database_scan(spark, root).run().column_verdicts())
+    kept.merge(_database_scan(spark, root, ScanSettings(sample_rows=None)).run().column_verdicts())
+    return kept.read()

@@ -46,3 +46,36 @@ def approx_entity_prevalence(
     sampled = nonblank.join(F.broadcast(rates), COLUMN_KEY).where(F.rand(seed) < F.col("_p"))
     labelled = sampled.select(*COLUMN_KEY, classify_expr(rules).alias("label"))
     return label_shares(labelled).select(*COLUMN_KEY, "label", F.col("share").alias("est_share"))
+
+
+def rule_hit_counts(cells: DataFrame, rules: Sequence[Rule], min_score=None) -> DataFrame:
+    """How often each rule fires over every distinct non-blank cell, zero counts included.
+
+    Findings are exploded on every stored cell, then made distinct on
+    (cell, rule), so repeated rows count once and only narrow rows shuffle.
+    ``n_kept`` counts firings scored at or above the threshold.
+    """
+    from decimal import Decimal
+
+    from veilscan.functions.rules import DEFAULT_THRESHOLD, SCORE_TYPE
+    from veilscan.operators.cells import CELL_KEY
+    from veilscan.operators.detect import analyze
+
+    t = F.lit(Decimal(min_score if min_score is not None else DEFAULT_THRESHOLD)).cast(SCORE_TYPE)
+    fired = (
+        analyze(cells, rules)
+        .select(*CELL_KEY, F.explode("findings").alias("f"))
+        .select(*CELL_KEY, F.col("f.rule").alias("rule"), F.col("f.score").alias("score"))
+        .distinct()
+    )
+    counts = fired.groupBy("rule").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.count_if(F.col("score") >= t).alias("n_kept"),
+        F.count_distinct(*COLUMN_KEY).alias("n_columns"),
+    )
+    spark = cells.sparkSession
+    names = spark.createDataFrame([(r.name, r.entity) for r in rules], "rule string, entity string")
+    return names.join(counts, "rule", "left").select(
+        "rule", "entity",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_values", "n_kept", "n_columns")],
+    )

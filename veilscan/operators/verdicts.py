@@ -117,3 +117,12 @@ def table_verdicts(tables: DataFrame, verdicts: DataFrame) -> DataFrame:
         n_pii.cast("bigint").alias("n_pii_columns"),
         error.alias("error"),
     )
+
+
+def pii_inventory(verdicts: DataFrame) -> DataFrame:
+    """Per (table, entity), the DETECTED columns of that entity, names in ascending order."""
+    detected = verdicts.where(F.col("status") == "DETECTED")
+    return detected.groupBy(*TABLE_KEY, "entity").agg(
+        F.count(F.lit(1)).alias("n_columns"),
+        F.sort_array(F.collect_list("column_name")).alias("column_names"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -143,20 +143,28 @@ def catalog_string_columns(catalog_columns: DataFrame) -> DataFrame:
     Keeps rows of non-temporary tables whose lower-cased type contains 'string'
     or starts with 'varchar' or 'char'; nested types are not scannable.
     """
-    dt = F.lower(F.col("data_type"))
     temp_tables = (
         catalog_columns.where(F.col("is_temporary")).select("db", "table_name").distinct()
     )
-    chosen = catalog_columns.where(
-        dt.contains("string") | dt.startswith("varchar") | dt.startswith("char")
-    )
-    nested = dt.startswith("array") | dt.startswith("map") | dt.startswith("struct")
+    chosen = catalog_columns.where(is_chosen_type(F.col("data_type")))
     return chosen.join(temp_tables, ["db", "table_name"], "left_anti").select(
         "db", "table_name", "column_name", "ordinal", "data_type",
-        (~nested).alias("scannable"),
+        (~is_nested_type(F.col("data_type"))).alias("scannable"),
     )
 
 
+def is_chosen_type(data_type: Column) -> Column:
+    """A catalog type name holding text: contains 'string' or starts with 'varchar' or 'char'."""
+    dt = F.lower(data_type)
+    return dt.contains("string") | dt.startswith("varchar") | dt.startswith("char")
+
+
+def is_nested_type(data_type: Column) -> Column:
+    """A catalog type name of a nested type: starts with 'array', 'map' or 'struct'."""
+    dt = F.lower(data_type)
+    return dt.startswith("array") | dt.startswith("map") | dt.startswith("struct")
+
+
 def unsupported_columns(catalog_columns: DataFrame) -> DataFrame:
     """Per database, the nested string-bearing columns a scan cannot read."""
     return (

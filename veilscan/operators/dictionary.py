@@ -30,22 +30,25 @@ def normalized_terms(terms: DataFrame) -> DataFrame:
     return terms.select(term.alias("term"), entity.alias("entity")).distinct()
 
 
-def word_runs(value: Column, max_words: int = MAX_WORDS) -> Column:
-    """Distinct runs of 1..max_words consecutive words, lower-cased and space-joined."""
-    words = F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}+"), 0)
+def words_of(value: Column) -> Column:
+    """A value's words: maximal letter runs, lower-cased."""
+    return F.regexp_extract_all(F.lower(value), F.lit(r"\p{L}+"), 0)
+
+
+def word_runs(words: Column, max_words: int = MAX_WORDS) -> Column:
+    """Distinct runs of 1..max_words consecutive words, space-joined.
+
+    ``words`` should be a column reference, not an expression: lambda bodies
+    re-evaluate what they capture for every element.
+    """
     n = F.size(words)
-    grams = []
-    for k in range(1, max_words + 1):
-        grams.append(
-            F.when(
-                n >= k,
-                F.transform(
-                    F.sequence(F.lit(1), n - k + 1),
-                    lambda i, k=k: F.array_join(F.slice(words, i, k), " "),
-                ),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    return F.array_distinct(F.flatten(F.array(*grams)))
+
+    def runs_of(k: int) -> Column:
+        starts = F.sequence(F.lit(1), n - k + 1)
+        joined = F.transform(starts, lambda i: F.array_join(F.slice(words, i, k), " "))
+        return F.when(n >= k, joined).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.flatten(F.array(*[runs_of(k) for k in range(1, max_words + 1)])))
 
 
 def detect_terms(cells: DataFrame, terms: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -57,9 +60,8 @@ def detect_terms(cells: DataFrame, terms: DataFrame, rules: dict[str, str] | Non
         .where(F.col("entity").isin(*rules.values()))
         .select("term", "entity", F.element_at(entity_rule, F.col("entity")).alias("rule"))
     )
-    runs = drop_blank(cells).select(
-        *CELL_KEY, F.explode(word_runs(scan_value())).alias("term")
-    )
+    words = drop_blank(cells).select(*CELL_KEY, words_of(scan_value()).alias("words"))
+    runs = words.select(*CELL_KEY, F.explode(word_runs(F.col("words"))).alias("term"))
     return (
         runs.join(lookup, "term")
         .select(*CELL_KEY, "entity", "rule", F.lit(DICTIONARY_SCORE).cast(SCORE_TYPE).alias("score"))

@@ -62,16 +62,17 @@ def dea(s: Column) -> Column:
     return (d[1] + d[3] + d[5] + 2 * (d[2] + d[4] + d[6])) % 10 == d[7]
 
 
-def _to_hex(arr: Column) -> Column:
-    return F.concat_ws("", F.transform(arr, lambda b: F.lpad(F.hex(b), 2, "0")))
+LIMB_BITS = 40
+LIMBS = 5  # 5 limbs of 40 bits hold the 25 bytes of a decoded address
 
 
 def base58check(s: Column) -> Column:
     """Wallet address: Base58 decodes to 25 bytes whose last 4 start SHA-256(SHA-256(first 21)).
 
-    The number is kept as 25 little-endian bytes; each character multiplies it
-    by 58 and adds its digit. A carry out of the top byte means more than 25
-    bytes, and leading '1' characters must equal the leading zero bytes.
+    The number is kept as five 40-bit limbs, least significant first; each
+    character multiplies it by 58 and adds its digit. A carry out of the top
+    limb means more than 25 bytes, and leading '1' characters must equal the
+    leading zero bytes.
     """
     alphabet = F.lit(BASE58_ALPHABET)
     digits = F.transform(
@@ -79,30 +80,32 @@ def base58check(s: Column) -> Column:
         lambda c: F.instr(alphabet, c) - 1,
     )
     start = F.struct(
-        F.array_repeat(F.lit(0), 25).alias("b"), F.lit(False).alias("ovf")
+        F.array_repeat(F.lit(0).cast("bigint"), LIMBS).alias("limbs"), F.lit(False).alias("ovf")
     )
+    mask = F.lit((1 << LIMB_BITS) - 1).cast("bigint")
 
     def add_digit(acc: Column, v: Column) -> Column:
         inner = F.aggregate(
-            acc["b"],
-            F.struct(F.array().cast("array<int>").alias("out"), v.alias("carry")),
-            lambda st, byte: F.struct(
-                F.concat(st["out"], F.array((byte * 58 + st["carry"]) % 256)).alias("out"),
-                ((byte * 58 + st["carry"]) / 256).cast("int").alias("carry"),
+            acc["limbs"],
+            F.struct(F.array().cast("array<bigint>").alias("out"), v.cast("bigint").alias("carry")),
+            lambda st, limb: F.struct(
+                F.concat(st["out"], F.array((limb * 58 + st["carry"]).bitwiseAND(mask))).alias("out"),
+                F.shiftright(limb * 58 + st["carry"], LIMB_BITS).alias("carry"),
             ),
         )
         return F.struct(
-            inner["out"].alias("b"), (acc["ovf"] | (inner["carry"] > 0)).alias("ovf")
+            inner["out"].alias("limbs"), (acc["ovf"] | (inner["carry"] > 0)).alias("ovf")
         )
 
     decoded = F.aggregate(digits, start, add_digit)
-    be = F.reverse(decoded["b"])
-    payload = F.unhex(_to_hex(F.slice(be, 1, 21)))
-    checksum = F.lower(_to_hex(F.slice(be, 22, 4)))
+    hex_digits = F.concat_ws(
+        "", F.transform(F.reverse(decoded["limbs"]), lambda x: F.lpad(F.hex(x), LIMB_BITS // 4, "0"))
+    )
+    payload = F.unhex(F.substring(hex_digits, 1, 42))
+    checksum = F.lower(F.substring(hex_digits, 43, 8))
     digest = F.sha2(F.unhex(F.sha2(payload, 256)), 256)
     leading_ones = F.length(F.regexp_extract(s, "^1*", 0))
-    first_nonzero = F.array_position(F.transform(be, lambda b: b != 0), True)
-    leading_zeros = F.when(first_nonzero == 0, F.lit(25)).otherwise(first_nonzero - 1)
+    leading_zeros = F.floor(F.length(F.regexp_extract(hex_digits, "^0*", 0)) / 2)
     return (
         ~F.exists(digits, lambda d: d < 0)
         & ~decoded["ovf"]

@@ -65,6 +65,19 @@ def classify_expr(
     return label_expr(findings_expr(rules, scan_value(value)), min_score, ignored, mode)
 
 
+def evaluated_once(df: DataFrame, *keep: str, **columns: Column) -> DataFrame:
+    """``keep`` columns of ``df`` and the named ``columns``, each computed once per row.
+
+    Catalyst pushes a filter below the projection that defines a column and
+    substitutes the column's expression into it, so a later
+    ``where(label != 'SAFE')`` would run detection a second time. Built inside
+    a one-row ``inline`` generator, the columns stay below any later filter
+    and are evaluated once.
+    """
+    row = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select(*(keep or df.columns), F.inline(F.array(row)))
+
+
 def apply_threshold(findings: DataFrame, min_score: Decimal = DEFAULT_THRESHOLD) -> DataFrame:
     """Drop findings scored under ``min_score``; rows stay when the array empties."""
     return findings.withColumn("findings", threshold_expr(F.col("findings"), min_score))
@@ -99,11 +112,10 @@ def classify_values(
     mode: str = "before_top",
 ) -> DataFrame:
     """Every non-blank cell with its ``label`` and ``error`` (null)."""
-    return drop_blank(cells).select(
-        *CELL_KEY,
-        "value",
-        classify_expr(rules, "value", min_score, ignored, mode).alias("label"),
-        F.lit(None).cast("string").alias("error"),
+    return evaluated_once(
+        drop_blank(cells), *CELL_KEY, "value",
+        label=classify_expr(rules, "value", min_score, ignored, mode),
+        error=F.lit(None).cast("string"),
     )
 
 

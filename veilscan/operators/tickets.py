@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import Rule
-from veilscan.operators.labels import SAFE, classify_expr
+from veilscan.operators.labels import SAFE, classify_expr, evaluated_once
 
 
 def utc_day(ts: Column) -> Column:
@@ -25,10 +25,9 @@ def utc_day(ts: Column) -> Column:
 
 def body_labels(tickets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(ticket_id, contact_id, opened_at, day, label) per stored ticket row; null bodies are SAFE."""
-    return tickets.select(
-        "ticket_id", "contact_id", "opened_at",
-        utc_day(F.col("opened_at")).alias("day"),
-        classify_expr(rules, "body").alias("label"),
+    return evaluated_once(
+        tickets, "ticket_id", "contact_id", "opened_at",
+        day=utc_day(F.col("opened_at")), label=classify_expr(rules, "body"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from veilscan.functions.rules import BUILTIN_RULES, SCORE_TYPE, Rule, user_rules, validate_rules
 from veilscan.operators.cells import COLUMN_KEY, drop_blank, to_cells
 from veilscan.operators.detect import findings_expr
-from veilscan.operators.labels import classify_expr, label_expr
+from veilscan.operators.labels import classify_expr, evaluated_once, label_expr
 from veilscan.operators.sampling import sample_columns, sample_unkeyed
 from veilscan.operators.verdicts import (
     COLUMN_VERDICT_COLUMNS,
@@ -57,9 +57,7 @@ def labelled_sample(
     else:
         sample = sample_unkeyed(cells, settings.sample_rows)
     label = classify_expr(rules, "value", settings.threshold, settings.ignored, settings.mode)
-    return sample.select(
-        *COLUMN_KEY, label.alias("label"), F.lit(None).cast("string").alias("error")
-    )
+    return evaluated_once(sample, *COLUMN_KEY, label=label, error=F.lit(None).cast("string"))
 
 
 def scan_table(

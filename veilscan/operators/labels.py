@@ -71,11 +71,12 @@ def evaluated_once(df: DataFrame, *keep: str, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below the projection that defines a column and
     substitutes the column's expression into it, so a later
     ``where(label != 'SAFE')`` would run detection a second time. Built inside
-    a one-row ``inline`` generator, the columns stay below any later filter
+    a one-element ``explode`` generator, the columns stay below any later filter
     and are evaluated once.
     """
     row = F.struct(*[c.alias(n) for n, c in columns.items()])
-    return df.select(*(keep or df.columns), F.inline(F.array(row)))
+    once = df.select(*(keep or df.columns), F.explode(F.array(row)).alias("_once"))
+    return once.select(*(keep or df.columns), *[F.col(f"_once.{n}").alias(n) for n in columns])
 
 
 def apply_threshold(findings: DataFrame, min_score: Decimal = DEFAULT_THRESHOLD) -> DataFrame:

@@ -79,39 +79,37 @@ def base58check(s: Column) -> Column:
         F.filter(F.split(s, ""), lambda c: c != ""),
         lambda c: F.instr(alphabet, c) - 1,
     )
+    limb_names = [f"l{i}" for i in range(LIMBS)]
     start = F.struct(
-        F.array_repeat(F.lit(0).cast("bigint"), LIMBS).alias("limbs"), F.lit(False).alias("ovf")
+        *[F.lit(0).cast("bigint").alias(n) for n in limb_names], F.lit(False).alias("bad")
     )
     mask = F.lit((1 << LIMB_BITS) - 1).cast("bigint")
 
     def add_digit(acc: Column, v: Column) -> Column:
-        inner = F.aggregate(
-            acc["limbs"],
-            F.struct(F.array().cast("array<bigint>").alias("out"), v.cast("bigint").alias("carry")),
-            lambda st, limb: F.struct(
-                F.concat(st["out"], F.array((limb * 58 + st["carry"]).bitwiseAND(mask))).alias("out"),
-                F.shiftright(limb * 58 + st["carry"], LIMB_BITS).alias("carry"),
-            ),
+        limbs = []
+        carry = v.cast("bigint")
+        for n in limb_names:
+            t = acc[n] * 58 + carry
+            limbs.append(t.bitwiseAND(mask).alias(n))
+            carry = F.shiftright(t, LIMB_BITS)
+        return F.struct(*limbs, (acc["bad"] | (carry > 0) | (v < 0)).alias("bad"))
+
+    def verdict(acc: Column) -> Column:
+        # ``acc`` is bound once here; the decode is not repeated per reference.
+        hex_digits = F.concat(
+            *[F.lpad(F.hex(acc[n]), LIMB_BITS // 4, "0") for n in reversed(limb_names)]
         )
-        return F.struct(
-            inner["out"].alias("limbs"), (acc["ovf"] | (inner["carry"] > 0)).alias("ovf")
+        payload = F.unhex(F.substring(hex_digits, 1, 42))
+        checksum = F.lower(F.substring(hex_digits, 43, 8))
+        digest = F.sha2(F.unhex(F.sha2(payload, 256)), 256)
+        leading_zeros = F.floor(F.length(F.regexp_extract(hex_digits, "^0*", 0)) / 2)
+        return (
+            ~acc["bad"]
+            & (F.substring(digest, 1, 8) == checksum)
+            & (F.length(F.regexp_extract(s, "^1*", 0)) == leading_zeros)
         )
 
-    decoded = F.aggregate(digits, start, add_digit)
-    hex_digits = F.concat_ws(
-        "", F.transform(F.reverse(decoded["limbs"]), lambda x: F.lpad(F.hex(x), LIMB_BITS // 4, "0"))
-    )
-    payload = F.unhex(F.substring(hex_digits, 1, 42))
-    checksum = F.lower(F.substring(hex_digits, 43, 8))
-    digest = F.sha2(F.unhex(F.sha2(payload, 256)), 256)
-    leading_ones = F.length(F.regexp_extract(s, "^1*", 0))
-    leading_zeros = F.floor(F.length(F.regexp_extract(hex_digits, "^0*", 0)) / 2)
-    return (
-        ~F.exists(digits, lambda d: d < 0)
-        & ~decoded["ovf"]
-        & (F.substring(digest, 1, 8) == checksum)
-        & (leading_ones == leading_zeros)
-    )
+    return F.aggregate(digits, start, add_digit, verdict)
 
 
 CHECKS = {

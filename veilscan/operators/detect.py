@@ -29,7 +29,8 @@ def rule_fires(rule: Rule, value: Column) -> Column:
     if rule.check is not None:
         check = CHECKS[rule.check]
         matches = F.regexp_extract_all(value, F.lit(pattern), 0)
-        passed = F.exists(matches, lambda m: check(F.regexp_replace(m, "[ -]", "")))
+        compact = F.transform(matches, lambda m: F.regexp_replace(m, "[ -]", ""))
+        passed = F.exists(compact, check)
         matched = F.when(matched, passed).otherwise(F.lit(False))
     if rule.guard:
         guard = F.lit(False)

@@ -79,3 +79,27 @@ def test_settings_defaults():
     assert s.sample_rows == 10 and s.max_parallel_tables == 5 and s.database_name == "crm"
     assert parse_settings(None).sample_rows == 1000
     assert len(BUILTIN_RULES) > 10
+
+
+def test_rule_validation_reasons(spark):
+    from decimal import Decimal
+
+    from veilscan.functions.rules import user_rules, validate_rules
+
+    rules = spark.createDataFrame(
+        [
+            (1, "EMPLOYEE_ID", "emp", r"\bE\d{5}\b", Decimal("0.9"), True),
+            (2, "BROKEN", "bad", r"(unclosed", Decimal("0.9"), True),
+            (3, "X", None, r"x", Decimal("0.5"), True),
+            (4, "EMPLOYEE_ID", "old", r"\bE\d{4}\b", Decimal("0.9"), False),
+        ],
+        "rule_id bigint, entity string, name string, regex string, score decimal(5,4), enabled boolean",
+    )
+    got = {r.rule_id: (r.valid, r.used, r.reason) for r in validate_rules(rules).collect()}
+    assert got == {
+        1: (True, True, None),
+        2: (False, False, "invalid_regex"),
+        3: (False, False, "missing_field"),
+        4: (True, False, "disabled"),
+    }
+    assert [r.name for r in user_rules(rules)] == ["emp"]

@@ -109,17 +109,20 @@ def builtin_rules(*detectors: str) -> tuple[Rule, ...]:
     return tuple(r for r in BUILTIN_RULES if r.name in names)
 
 
-def _compiles(spark: SparkSession, regex: str) -> bool:
-    """True when ``regex`` compiles as a Java pattern.
+def _compiling(spark: SparkSession, regexes: dict[int, str]) -> set[int]:
+    """Keys of the regexes that compile as Java patterns, tested in one job.
 
-    The test is a constant expression, which the optimizer folds on the
-    driver, so no job runs.
+    ``try_reflect`` calls ``Pattern.matches`` and gives null when the pattern
+    does not compile.
     """
-    try:
-        spark.range(1).select(F.lit("").rlike(ascii_boundaries(regex))).collect()
-        return True
-    except Exception:  # the JVM reports a bad pattern as a runtime error
-        return False
+    if not regexes:
+        return set()
+    rows = [(k, ascii_boundaries(r)) for k, r in regexes.items()]
+    df = spark.createDataFrame(rows, "k bigint, regex string")
+    compiled = F.call_function(
+        "try_reflect", F.lit("java.util.regex.Pattern"), F.lit("matches"), F.col("regex"), F.lit("")
+    )
+    return {r.k for r in df.where(compiled.isNotNull()).select("k").collect()}
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:
@@ -132,10 +135,11 @@ def validate_rules(rules: DataFrame) -> DataFrame:
     """
     spark = rules.sparkSession
     rows = rules.select("rule_id", "entity", "name", "regex", "score", "enabled").collect()
+    compiling = _compiling(spark, {i: r.regex for i, r in enumerate(rows) if r.regex is not None})
     out = []
-    for r in rows:
+    for i, r in enumerate(rows):
         missing = any(v is None for v in (r.entity, r.name, r.regex, r.score))
-        bad = (not missing) and not _compiles(spark, r.regex)
+        bad = (not missing) and i not in compiling
         if missing:
             reason = "missing_field"
         elif bad:

@@ -35,7 +35,7 @@ def labelled_tickets(stream: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The seen ticket ids are kept in the state store (partitioned by
     ticket_id across the shuffle partitions) with no watermark, since the
-    contract is to never drop a ticket as late.
+    stream must never drop a ticket as late, however long after it opened.
     """
     return ticket_labels(stream, rules).dropDuplicates(["ticket_id"])
 

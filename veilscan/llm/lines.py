@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,21 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_BYTES = WHITE_SPACE.encode()
 
 
-def _line_keys(batches: Iterator[pd.DataFrame], min_chars: int) -> Iterator[pd.DataFrame]:
+def _line_keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out: dict[str, list] = {"doc_id": [], "text_hash": [], "line": [], "key": []}
-        for doc_id, text_hash, text in zip(batch.doc_id, batch.text_hash, batch.text, strict=True):
-            for i, line in enumerate(text.split("\n")):
+        rows, numbers, keys = [], [], []
+        for row, text in enumerate(batch.column("text")):
+            for i, line in enumerate(text.as_py().split("\n")):
                 if len(line) >= min_chars and len(line.strip(WHITE_SPACE)) >= min_chars:
-                    out["doc_id"].append(doc_id)
-                    out["text_hash"].append(text_hash)
-                    out["line"].append(i)
+                    rows.append(row)
+                    numbers.append(i)
                     # bytes.lower() changes A to Z only.
-                    out["key"].append(xxhash.xxh3_128_digest(line.encode().strip(WHITE_BYTES).lower()))
-        yield pd.DataFrame(out).astype({"doc_id": "Int64"})
+                    keys.append(xxhash.xxh3_128_digest(line.encode().strip(WHITE_BYTES).lower()))
+        of = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
+        yield pa.record_batch(
+            [*of.columns, pa.array(numbers, pa.int32()), pa.array(keys, pa.binary())],
+            names=["doc_id", "text_hash", "line", "key"],
+        )
 
 
 class LineRuns:
@@ -39,16 +43,17 @@ class LineRuns:
     of a settled hash final.
     """
 
-    def __init__(self, workspace: Workspace, min_docs: int, fanout: int = 3, buckets: int = 32):
-        self.workspace, self.min_docs, self.fanout, self.buckets = workspace, min_docs, fanout, buckets
+    def __init__(self, workspace: Workspace, min_docs: int, fanout: int = 3):
+        self.workspace, self.min_docs, self.fanout = workspace, min_docs, fanout
+        # Hashes are grouped into this many partitions anyway, so each bucket comes from one task.
+        self.buckets = int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
         self._made = 0
 
     def _write(self, level: int, hashes: DataFrame) -> None:
         name = f"run{self._made}_level{level}"
         self._made += 1
-        placed = hashes.repartition(self.buckets, "key").sortWithinPartitions("key")
-        self.workspace.keep_bucketed(name, placed, "key", self.buckets)
+        self.workspace.keep_bucketed(name, hashes, "key", self.buckets)
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(name)
@@ -112,7 +117,7 @@ def drop_repeated_lines(
     ship_package(spark)
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    lines = texts.mapInPandas(
+    lines = texts.mapInArrow(
         lambda pages: _line_keys(pages, min_chars), "doc_id long, text_hash long, line int, key binary"
     )
     cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []
@@ -138,7 +143,7 @@ def drop_repeated_lines(
     changed = F.when(F.col("dropped").isNotNull(), F.col("text"))
     return found.select(
         "doc_id",
-        (F.char_length("text") - F.char_length(F.translate("text", "\n", "")) + 1).cast("long").alias("n_lines"),
+        (F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.coalesce(F.pandas_udf(_without_lines, "string")(changed, F.col("dropped")), F.col("text")).alias("text"),
     )

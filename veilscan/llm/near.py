@@ -7,7 +7,6 @@ from functools import cache, reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,14 +89,14 @@ def _sets(size: int):
 
 
 def _linked(percent: int):
-    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             keep = []
-            for x, y in zip(b.left_set, b.right_set, strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for x, y in zip(batch.column("left_set"), batch.column("right_set"), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield b.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return linked
 
@@ -176,7 +175,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
         pairs = workspace.keep(f"pairs_{i}", pairs)
         tested = pairs if tested is None else tested.unionByName(pairs)
         left, right = sets.toDF("a", "left_set"), sets.toDF("b", "right_set")
-        confirmed = pairs.join(left, "a").join(right, "b").mapInPandas(_linked(percent), "a long, b long")
+        confirmed = pairs.join(left, "a").join(right, "b").mapInArrow(_linked(percent), "a long, b long")
         links = workspace.keep(f"links_{i}", confirmed)
         if links.isEmpty():
             break

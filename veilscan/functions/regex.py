@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 # A word character in the ASCII sense, as \w without Unicode classes.
 _WORD = "[A-Za-z0-9_]"
 ASCII_BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
@@ -148,6 +150,14 @@ def _starts_with_word(p: str) -> bool:
     return _starts_with_word(rest)
 
 
+_TOKEN = re.compile(r"\\Q.*?(?:\\E|\Z)|\[(?:\\.|[^\]\\])*\]|\\.", re.DOTALL)
+
+
+def plain_boundaries(pattern: str) -> str:
+    r"""Replace each ``\b`` by an ASCII word boundary and leave all else as written."""
+    return _TOKEN.sub(lambda m: ASCII_BOUNDARY if m[0] == r"\b" else m[0], pattern)
+
+
 def ascii_boundaries(pattern: str) -> str:
     r"""Rewrite each ``\b`` outside a character class to an ASCII word boundary.
 

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ascii_boundaries, whole_word_cue
+from veilscan.functions.regex import ascii_boundaries, plain_boundaries, whole_word_cue
 
 SCORE_TYPE = "decimal(5,4)"
 DEFAULT_THRESHOLD = Decimal("0.4")
@@ -29,7 +29,8 @@ class Rule:
     ``pattern`` is a Java regular expression, unanchored; ``check`` names a
     validator of ``veilscan.functions.checks``; ``cue`` lists words that add
     ``CUE_BONUS`` when one of them stands in the value as a whole word;
-    ``guard`` is a literal that must occur in the value for the rule to run.
+    ``guard`` is a literal that must occur in the value for the rule to run;
+    ``as_written`` marks a user's own regex, in which only ``\\b`` is replaced.
     """
 
     name: str
@@ -39,10 +40,11 @@ class Rule:
     check: str | None = None
     cue: tuple[str, ...] = ()
     guard: tuple[str, ...] = ()
+    as_written: bool = False
 
     @property
     def java_pattern(self) -> str:
-        return ascii_boundaries(self.pattern)
+        return plain_boundaries(self.pattern) if self.as_written else ascii_boundaries(self.pattern)
 
     @property
     def cue_pattern(self) -> str | None:
@@ -117,7 +119,7 @@ def _compiling(spark: SparkSession, regexes: dict[int, str]) -> set[int]:
     """
     if not regexes:
         return set()
-    rows = [(k, ascii_boundaries(r)) for k, r in regexes.items()]
+    rows = [(k, plain_boundaries(r)) for k, r in regexes.items()]
     df = spark.createDataFrame(rows, "k bigint, regex string")
     compiled = F.call_function(
         "try_reflect", F.lit("java.util.regex.Pattern"), F.lit("matches"), F.col("regex"), F.lit("")
@@ -159,5 +161,5 @@ def user_rules(rules: DataFrame) -> tuple[Rule, ...]:
     checked = validate_rules(rules).where("used").select("rule_id")
     used = rules.join(checked, "rule_id").orderBy("rule_id").collect()
     return tuple(
-        Rule(r.name, r.entity, Decimal(r.score), r.regex) for r in used
+        Rule(r.name, r.entity, Decimal(r.score), r.regex, as_written=True) for r in used
     )

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from veilscan.sources.tables import NESTED_TYPES, ScanTable, is_string_type, quote
 
@@ -35,7 +36,10 @@ def table_cells(table: ScanTable, columns: Sequence[str] | None = None) -> DataF
         names = [n for n in names if n in wanted]
     if not names:
         return None
-    key = F.col(quote(table.key_column)).try_cast("bigint")
+    key = F.col(quote(table.key_column))
+    whole = isinstance(df.select(key).schema[0].dataType, (ByteType, ShortType, IntegerType, LongType))
+    # Any other key is replaced by its hash: rows stay apart and samples repeatable.
+    key = key.cast("bigint") if whole else F.when(key.isNotNull(), F.xxhash64(key))
     slots = [f"c{i}" for i in range(len(names))]
     wide = df.select(key.alias("row_key"), *[F.col(quote(n)).alias(s) for n, s in zip(names, slots)])
     long = wide.unpivot(["row_key"], slots, "slot", "value")

@@ -107,11 +107,11 @@ def analyze(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def distinct_cells(df: DataFrame) -> DataFrame:
-    """One row per distinct cell: repeated deliveries of a row count once.
+    """One row per distinct cell: repeated deliveries of a row, equal in all columns, count once.
 
     Call on narrow rows (no cell value) so that the shuffle stays small.
     """
-    return df.dropDuplicates(CELL_KEY)
+    return df.distinct()
 
 
 def detect(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -120,5 +120,6 @@ def detect(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Detection runs on every stored cell; the findings, far fewer and without
     the value, are then exploded and de-duplicated.
     """
-    found = analyze(cells, rules).select(*CELL_KEY, F.explode("findings").alias("f"))
+    # Exploding the expression itself, not a column, keeps detection from running in a filter too.
+    found = drop_blank(cells).select(*CELL_KEY, F.explode(findings_expr(rules, scan_value())).alias("f"))
     return found.select(*CELL_KEY, "f.entity", "f.rule", "f.score").distinct()

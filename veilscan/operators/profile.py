@@ -52,13 +52,14 @@ def frequent_values(cells: DataFrame, k: int = 5) -> DataFrame:
 def heavy_values(cells: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Values that fill at least ``min_share`` of a column's non-blank values.
 
-    Counts are exact; the column totals are summed from the per-value counts,
-    so the job is one aggregation plus a window over the aggregated rows.
+    Counts are exact. Column totals are an aggregation of their own, of a few
+    narrow rows, so a column's distinct values never meet in one task.
     """
     counts = value_counts(cells)
-    total = F.sum("n").over(Window.partitionBy(*COLUMN_KEY))
+    totals = drop_blank(cells).groupBy(*COLUMN_KEY).agg(F.count(F.lit(1)).alias("total"))
     return (
-        counts.withColumn("est_share", F.col("n") / total)
+        counts.join(totals, COLUMN_KEY)
+        .withColumn("est_share", F.col("n") / F.col("total"))
         .where(F.col("est_share") >= min_share)
         .select(*COLUMN_KEY, "value", "est_share")
     )

@@ -10,6 +10,13 @@ from veilscan.operators.cells import COLUMN_KEY, drop_blank
 DEFAULT_SAMPLE = 1000
 
 
+def _allow_group_limit(cells: DataFrame, n: int) -> None:
+    """Let the planner cut each task to ``n`` rows a column, for samples above its usual limit too."""
+    conf, name = cells.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(conf.get(name)) < n:
+        conf.set(name, str(n))
+
+
 def sample_columns(cells: DataFrame, n: int | None = DEFAULT_SAMPLE) -> DataFrame:
     """Up to ``n`` non-blank values per column, ordered by row key, then value.
 
@@ -20,6 +27,8 @@ def sample_columns(cells: DataFrame, n: int | None = DEFAULT_SAMPLE) -> DataFram
     With ``n`` None every non-blank value is kept.
     """
     nonblank = drop_blank(cells)
+    if n is not None:
+        _allow_group_limit(cells, n)
     w = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("row_key").asc_nulls_last(), "value")
     if n is None:
         return nonblank.withColumn("pos", F.lit(None).cast("int"))

@@ -18,7 +18,7 @@ from veilscan.operators.verdicts import (
     table_verdicts,
 )
 from veilscan.plans.settings import ScanSettings
-from veilscan.session import job_path, new_run_id
+from veilscan.session import job_path, new_run_id, path_exists
 from veilscan.sources.tables import ScanTable, string_columns, tables_frame
 
 RULES_SCHEMA = (
@@ -27,6 +27,15 @@ RULES_SCHEMA = (
 )
 
 
+COLUMNS_SCHEMA = (
+    "db string, table_name string, column_name string, status string, entity string, "
+    "n_hits bigint, n_sampled bigint, n_errors bigint, batch_id string"
+)
+TABLES_SCHEMA = (
+    "db string, table_name string, has_pii boolean, n_pii_columns bigint, error string, batch_id string"
+)
+
+
 def rules_from_settings(spark: SparkSession, settings: ScanSettings) -> DataFrame:
     """The settings' custom patterns as a rules table, all enabled."""
     rows = [
@@ -56,6 +65,9 @@ def labelled_sample(
         sample = sample_columns(cells, settings.sample_rows)
     else:
         sample = sample_unkeyed(cells, settings.sample_rows)
+    # The sample is small, so adaptive execution would leave its labelling to one task.
+    if settings.sample_rows is not None:
+        sample = sample.repartition(spark.sparkContext.defaultParallelism)
     label = classify_expr(rules, "value", settings.threshold, settings.ignored, settings.mode)
     return evaluated_once(sample, *COLUMN_KEY, label=label, error=F.lit(None).cast("string"))
 
@@ -117,12 +129,15 @@ class DatabaseScan:
 
     def committed(self) -> set[tuple[str, str]]:
         """(db, table) pairs whose verdicts this run has committed."""
-        try:
-            rows = self.spark.read.parquet(self.tables_path).select("db", "table_name").collect()
-        except Exception:  # nothing committed yet
-            return set()
+        rows = self._read(self.tables_path, TABLES_SCHEMA).select("db", "table_name").collect()
         return {(r.db, r.table_name) for r in rows}
 
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """Rows written so far, none before the first write or when no batch had any."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def _write_batch(
         self, batch: list[ScanTable], rules: Sequence[Rule], batch_id: str, commit: bool = True
     ) -> None:
@@ -133,7 +148,7 @@ class DatabaseScan:
         ).parquet(self.columns_path)
         if not commit:
             return
-        written = self.spark.read.parquet(self.columns_path).where(F.col("batch_id") == batch_id)
+        written = self._read(self.columns_path, COLUMNS_SCHEMA).where(F.col("batch_id") == batch_id)
         tv = table_verdicts(tables_frame(self.spark, batch), written.drop("batch_id"))
         tv.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("db").parquet(
             self.tables_path
@@ -161,19 +176,19 @@ class DatabaseScan:
                     try:
                         self._write_batch([t], rules, new_run_id())
                     except Exception as exc:
-                        failed = ScanTable(t.db, t.name, None, error=str(exc).splitlines()[0][:500])
+                        failed = ScanTable(t.db, t.name, None, error=str(exc))
                         self._write_batch([failed], rules, new_run_id())
         return self
 
     def table_verdicts(self) -> DataFrame:
-        return self.spark.read.parquet(self.tables_path).select(
+        return self._read(self.tables_path, TABLES_SCHEMA).select(
             "db", "table_name", "has_pii", "n_pii_columns", "error"
         )
 
     def column_verdicts(self) -> DataFrame:
         """Committed column verdicts of the run, read back from storage."""
-        cols = self.spark.read.parquet(self.columns_path)
-        commits = self.spark.read.parquet(self.tables_path).select("db", "table_name", "batch_id")
+        cols = self._read(self.columns_path, COLUMNS_SCHEMA)
+        commits = self._read(self.tables_path, TABLES_SCHEMA).select("db", "table_name", "batch_id")
         return cols.join(commits, ["db", "table_name", "batch_id"], "left_semi").select(
             *COLUMN_VERDICT_COLUMNS
         )

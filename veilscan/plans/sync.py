@@ -13,18 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilscan.operators import tagging as G
-from veilscan.session import job_path, new_run_id
+from veilscan.session import job_path, new_run_id, path_exists
 from veilscan.sources.metadata import TAG, TagLog, latest_search_replies, read_entities
 
 LOGGED_OUTCOMES = ("TAGGED", "CONFLICT_SKIP")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:  # the folder has not been written
-        return False
+    """Whether a write to ``path`` was finished."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

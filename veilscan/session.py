@@ -30,6 +30,12 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, on any file system Spark reads; storage errors are raised."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
 def new_run_id() -> str:
     """A fresh identifier for one run of a job."""
     return uuid.uuid4().hex[:16]

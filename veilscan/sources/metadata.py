@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilscan.session import path_exists
+
 TAG = "PII"
 COLUMN_TYPE = "iceberg_column"
 TABLE_TYPE = "iceberg_table"
@@ -125,7 +127,7 @@ class LiveService:
                         status, body = client.post_classification(g, tag)
                         rows.append((g, int(status), body, None))
                     except Exception as exc:  # a timeout or reset is a reply with an error
-                        rows.append((g, None, None, str(exc)[:200]))
+                        rows.append((g, None, None, str(exc)))
                 yield pd.DataFrame(rows, columns=["guid", "status", "body", "error"]).astype({"status": "Int32"})
 
         return guids.repartition(self.max_parallel, "guid").mapInPandas(call, REPLIES_SCHEMA)
@@ -145,10 +147,10 @@ class TagLog:
         self.path = path
 
     def _appended(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path).select("guid", "tag", "run_id")
-        except Exception:  # no append yet
+        if not path_exists(self.spark, self.path):
             return None
+        schema = "guid string, tag string, applied_at timestamp, run_id string"
+        return self.spark.read.schema(schema).parquet(self.path).select("guid", "tag", "run_id")
 
     def frame(self) -> DataFrame:
         """(guid, tag, run_id) of every applied tag."""

@@ -92,7 +92,7 @@ def open_tables(
                 frame = read_table(spark, f"{root.rstrip('/')}/{name}.{fmt}", fmt)
             out.append(ScanTable(db, name, frame, keys.get(name)))
         except Exception as exc:  # an unreadable table becomes a row, not a failure
-            out.append(ScanTable(db, name, None, error=str(exc).splitlines()[0][:500]))
+            out.append(ScanTable(db, name, None, error=str(exc)))
     return out
 
 

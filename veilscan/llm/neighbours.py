@@ -137,7 +137,8 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     ship_package(spark)
     columns = "query_id long, vec_id long, score double"
-    valid = vectors.select(F.col("vec_id").cast("long"), "embedding").filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    asked = F.coalesce(is_query, F.lit(False)).alias("asked")
+    valid = vectors.select(F.col("vec_id").cast("long"), "embedding", asked).filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     lengths = valid.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -154,9 +155,8 @@ def nearest_neighbours(
             if len(b):
                 yield b.assign(cell=cells.locate(np.stack(b["embedding"].to_list()).astype(float) @ directions))
 
-    asked = valid.select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("asked"))
     placed = workspace.keep(
-        "placed", asked.mapInPandas(place, "vec_id long, embedding array<float>, asked boolean, cell long")
+        "placed", valid.mapInPandas(place, "vec_id long, embedding array<float>, asked boolean, cell long")
     )
     sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).alias("shards"))
 

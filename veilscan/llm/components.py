@@ -20,17 +20,20 @@ def components(links: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u <> v").distinct()
-    before, kept = None, None
+    kept = None
     for i in count():
         table = f"{name}_{i}"
         edges = workspace.keep(table, edges)
         if kept:
             workspace.drop(kept)
         kept = table
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # In a star no node has two parents, nor a parent that has one itself.
+        ends = edges.select(F.col("u").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("v").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        loose = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 AND up > 0")
+        if not loose.count():
             return edges.toDF("node", "component")
-        before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))

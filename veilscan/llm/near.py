@@ -111,8 +111,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
     shared buckets. In each bucket that holds sets of several groups, a few members chosen by
     hash become centres and every other member is paired with them: pairs grow with the
     members, not with their square. Pairs are confirmed on the full shingle sets. Further rounds
-    take other centres, only in buckets that still hold several groups, until a round links
-    nothing.
+    take other centres, only in buckets that still hold several groups and evenly from those
+    groups, until a round links nothing.
 
     Texts with fewer words than ``size`` are one shingle; null texts and texts without words
     have none and are linked with nothing. Rows sharing an id count as one document when
@@ -147,14 +147,22 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
 
     groups, tested = None, None
     for i in count():
-        grouped = members.withColumn("component", F.col("id"))
-        if groups is not None:
-            grouped = members.join(groups, F.col("id") == F.col("node"), "left").select(
-                *members.columns, F.coalesce("component", "id").alias("component")
+        if groups is None:
+            # One order for all buckets, so that buckets with the same members choose the same centres.
+            grouped = members.withColumn("component", F.col("id"))
+            orders = [F.xxhash64("id", F.lit(k)) for k in range(CENTRES)]
+        else:
+            sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+            grouped = members.join(groups.join(sizes, "component"), F.col("id") == F.col("node"), "left").select(
+                *members.columns, F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
             )
+            # A group of many members is as likely to give the centre as a single text that is still alone.
+            orders = [
+                (F.pmod(F.xxhash64("id", "bucket", F.lit(i * CENTRES + k)), F.lit(1 << 30)) + 1) * F.col("size")
+                for k in range(CENTRES)
+            ]
         centres = [
-            F.min(F.struct(F.xxhash64("id", F.lit(i * CENTRES + k)).alias("order"), "id", "n", "component")).alias(f"c{k}")
-            for k in range(CENTRES)
+            F.min(F.struct(order.alias("order"), "id", "n", "component")).alias(f"c{k}") for k, order in enumerate(orders)
         ]
         open_buckets = (
             grouped.groupBy("bucket")

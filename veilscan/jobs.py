@@ -326,6 +326,32 @@ def scan_and_tag(spark: SparkSession, root: str, settings_json: str | None = Non
     return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")
 
 
+def tag_by_comment(spark: SparkSession, root: str) -> DataFrame:
+    """Tag columns whose catalog comment names personal data, and their tables; no values are read."""
+    from veilscan.operators.comments import comment_verdicts
+    from veilscan.operators.tagging import tag_requests
+
+    requests = tag_requests(comment_verdicts(table(spark, root, "column_comments")))
+    outcomes = tag_sync_for(spark, root, "tag_by_comment").run(requests)
+    return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")
+
+
+# --- scan history ------------------------------------------------------------
+
+def pii_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts that judge a column differently from the scan before."""
+    from veilscan.operators.history import pii_changes as changes
+
+    return changes(table(spark, root, "scan_verdicts"))
+
+
+def rescan_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse tables that were never scanned, failed last time or have new columns."""
+    from veilscan.operators.history import rescan_queue as queue
+
+    return queue(table(spark, root, "catalog_columns"), table(spark, root, "scan_verdicts"))
+
+
 # --- profiles and prevalence -------------------------------------------------
 
 def _scan_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -37,9 +37,9 @@ TABLES_SCHEMA = (
 
 
 def rules_from_settings(spark: SparkSession, settings: ScanSettings) -> DataFrame:
-    """The settings' custom patterns as a rules table, all enabled."""
+    """The settings' custom patterns as a rules table, all enabled; negative ids keep them apart from stored rules."""
     rows = [
-        (i + 1, p.get("entity"), p.get("name"), p.get("regex"),
+        (-i - 1, p.get("entity"), p.get("name"), p.get("regex"),
          None if p.get("score") is None else Decimal(str(p["score"])), True)
         for i, p in enumerate(settings.custom_patterns)
     ]
@@ -116,7 +116,8 @@ class DatabaseScan:
     ):
         self.spark = spark
         self.tables = list(tables)
-        self.rules_table = rules
+        own = rules_from_settings(spark, settings) if settings.custom_patterns else None
+        self.rules_table = rules.select(own.columns).unionByName(own) if rules is not None and own is not None else (own if rules is None else rules)
         self.settings = settings
         self.run_id = run_id or new_run_id()
         self.job = job

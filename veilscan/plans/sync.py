@@ -83,9 +83,13 @@ class TagSync:
     def run(self, requests: DataFrame) -> DataFrame:
         """Outcome per request; TAGGED and CONFLICT_SKIP guids are appended to the tag log."""
         resolved = materialize(self.resolve(requests), self.path("resolved"))
-        pending = materialize(G.pending_tags(resolved, self.tag_log.frame()), self.path("pending"))
+        searches = latest_search_replies(self.replies)
+        # Hits of a search that failed may be stale, so nothing is posted for them.
+        failed = searches.where(~F.col("search_status").eqNullSafe(F.lit(200)))
+        pending = G.pending_tags(resolved, self.tag_log.frame()).join(failed, ["type_name", "query"], "left_anti")
+        pending = materialize(pending, self.path("pending"))
         posted = publish_tags(pending, self.service, self.path("replies"))
-        outcomes = G.tag_outcomes(resolved, pending, latest_search_replies(self.replies), posted)
+        outcomes = G.tag_outcomes(resolved, pending, searches, posted)
         outcomes = materialize(outcomes, self.path("outcomes"))
         self.tag_log.append(
             outcomes.where(F.col("outcome").isin(*LOGGED_OUTCOMES)).select("guid"), self.run_id, TAG

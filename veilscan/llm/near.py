@@ -147,8 +147,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
 
     groups, tested = None, None
     for i in count():
+        # One order for all buckets, so that buckets with the same members choose the same centres.
         if groups is None:
-            # One order for all buckets, so that buckets with the same members choose the same centres.
             grouped = members.withColumn("component", F.col("id"))
             orders = [F.xxhash64("id", F.lit(k)) for k in range(CENTRES)]
         else:
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
             )
             # A group of many members is as likely to give the centre as a single text that is still alone.
             orders = [
-                (F.pmod(F.xxhash64("id", "bucket", F.lit(i * CENTRES + k)), F.lit(1 << 30)) + 1) * F.col("size")
+                (F.pmod(F.xxhash64("id", F.lit(i * CENTRES + k)), F.lit(1 << 30)) + 1) * F.col("size")
                 for k in range(CENTRES)
             ]
         centres = [

@@ -8,7 +8,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilscan.llm.components import components
@@ -101,6 +101,24 @@ def _linked(percent: int):
     return linked
 
 
+def _orders(turn: int) -> list[Column]:
+    """By what the members of a bucket line up for each of its centres; the first becomes the centre.
+
+    The original of many copies is closer to each of them than they are to each other, so it shares
+    buckets with the most sets: half of the centres are members with much such company. The others
+    are drawn by hash, a group of many members as likely as a text that is still alone. The order is
+    the same in all buckets, so that buckets with the same members have the same centres.
+    """
+    orders = []
+    for k in range(CENTRES):
+        drawn = F.pmod(F.xxhash64("id", F.lit(turn * CENTRES + k)), F.lit(1 << 20)) + 1
+        if k >= CENTRES // 2:
+            orders.append(drawn * F.col("size"))
+        else:
+            orders.append(-F.col("company") * (drawn + (1 << 20) if turn or k else F.lit(1)))
+    return orders
+
+
 def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, size: int = 5) -> DataFrame:
     """Group documents linked by sharing ``percent`` of their distinct ``size``-word shingles.
 
@@ -108,11 +126,10 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
     included) and kept (whether that is the document itself).
 
     Equal shingle sets are first folded into one. Their MinHash bands put similar sets into
-    shared buckets. In each bucket that holds sets of several groups, a few members chosen by
-    hash become centres and every other member is paired with them: pairs grow with the
-    members, not with their square. Pairs are confirmed on the full shingle sets. Further rounds
-    take other centres, only in buckets that still hold several groups and evenly from those
-    groups, until a round links nothing.
+    shared buckets. In each bucket that holds sets of several groups, a few members become
+    centres and every other member is paired with them: pairs grow with the members, not with
+    their square. Pairs are confirmed on the full shingle sets. Further rounds take other
+    centres, only in buckets that still hold several groups, until a round links nothing.
 
     Texts with fewer words than ``size`` are one shingle; null texts and texts without words
     have none and are linked with nothing. Rows sharing an id count as one document when
@@ -136,8 +153,9 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
         sketches.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id"), F.any_value("buckets").alias("buckets")),
     )
     placed = folded.filter("id IS NOT NULL").select("id", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = workspace.keep("members", placed.join(shared, "bucket", "left_semi"))
+    shared = placed.groupBy("bucket").count().filter("count > 1")
+    company = F.sum("count").over(Window.partitionBy("id")).alias("company")
+    members = workspace.keep("members", placed.join(shared, "bucket").select("bucket", "id", "n", company))
 
     ids = members.select("id").distinct()
     if ids.count() <= BROADCAST_IDS:
@@ -147,28 +165,21 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
 
     groups, tested = None, None
     for i in count():
-        # One order for all buckets, so that buckets with the same members choose the same centres.
         if groups is None:
-            grouped = members.withColumn("component", F.col("id"))
-            orders = [F.xxhash64("id", F.lit(k)) for k in range(CENTRES)]
+            grouped = members.withColumns({"component": F.col("id"), "size": F.lit(1)})
         else:
             sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
             grouped = members.join(groups.join(sizes, "component"), F.col("id") == F.col("node"), "left").select(
                 *members.columns, F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
             )
-            # A group of many members is as likely to give the centre as a single text that is still alone.
-            orders = [
-                (F.pmod(F.xxhash64("id", F.lit(i * CENTRES + k)), F.lit(1 << 30)) + 1) * F.col("size")
-                for k in range(CENTRES)
-            ]
         centres = [
-            F.min(F.struct(order.alias("order"), "id", "n", "component")).alias(f"c{k}") for k, order in enumerate(orders)
+            F.min(F.struct(order.alias("order"), "id", "n", "component")).alias(f"c{k}") for k, order in enumerate(_orders(i))
         ]
         open_buckets = (
             grouped.groupBy("bucket")
             .agg(F.min("component").alias("low"), F.max("component").alias("high"), *centres)
             .filter("low <> high")
-            .select("bucket", F.array_distinct(F.array(*[f"c{k}" for k in range(CENTRES)])).alias("centres"))
+            .select("bucket", F.array_distinct(F.array(*[F.col(f"c{k}").dropFields("order") for k in range(CENTRES)])).alias("centres"))
         )
         pairs = (
             grouped.join(open_buckets, "bucket")

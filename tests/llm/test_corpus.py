@@ -87,6 +87,15 @@ def test_near_duplicates(spark, docs, rows):
     assert Counter(map(tuple, found.collect())) == Counter((i, len(s), group[i], group[i] == i) for i, s in sets)
 
 
+def test_copies_alike_only_to_their_original(spark):
+    """One changed word leaves 90 percent of the original's shingles, but two copies share only 81 or so."""
+    original = [f"word{i}" for i in range(100)]
+    texts = [(i, " ".join([*original[:k], f"new{i}", *original[k + 1 :]])) for i, k in enumerate(range(5, 95, 6))]
+    texts.append((50, " ".join(original)))
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), Workspace(spark, "t"), percent=85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_mix_meets_targets(spark, docs):
     mixed = mix_sources(docs, Workspace(spark, "t"))
     got = mixed.toPandas()

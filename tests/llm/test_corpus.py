@@ -96,6 +96,25 @@ def test_copies_alike_only_to_their_original(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_variants_of_one_template(spark):
+    """Most pairs of such variants are just too different, so few members of a bucket link to a centre."""
+    rng, n, size = np.random.default_rng(3), 600, 60
+    texts, kept = [], np.ones((n, size - 4))
+    for i in range(n):
+        words = [f"w{k}" for k in range(size)]
+        for k in rng.choice(size, 2, replace=False):
+            words[k], kept[i, max(0, k - 4) : k + 1] = f"new{i}x{k}", 0
+        texts.append((i, " ".join(words)))
+    both = kept @ kept.T
+    near = 100 * both >= 80 * (2 * (size - 4) - both)
+    np.fill_diagonal(near, True)
+    group, before = np.arange(n), None
+    while not np.array_equal(group, before):
+        before, group = group, np.array([group[x].min() for x in near])
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), Workspace(spark, "t"), percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group.tolist()))
+
+
 def test_mix_meets_targets(spark, docs):
     mixed = mix_sources(docs, Workspace(spark, "t"))
     got = mixed.toPandas()

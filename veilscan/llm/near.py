@@ -1,4 +1,4 @@
-"""Near duplicates by one-permutation MinHash, banded buckets and star-shaped candidate edges."""
+"""Near duplicates by one-permutation MinHash, banded buckets, star-shaped candidate edges and a final exact join."""
 
 from __future__ import annotations
 
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from veilscan.llm.components import components
 from veilscan.llm.storage import Workspace, ship_package
-from veilscan.llm.words import mix, shingle_sets, text_slices
+from veilscan.llm.words import gather, mix, shingle_sets, text_slices
 
 BINS = 256
 CENTRES = 4
 #: Ids up to this number are broadcast to pick texts, about 100 MB; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: About how many sets, and how many shingles, each side of a cell of the exact join holds.
+CELL_SETS, CELL_SHINGLES = 1000, 2_000_000
+_BLOCK, _STEP = 2048, 1 << 22
 
 
 def band_rows(similarity: float, missed: float = 1e-4) -> int:
@@ -101,6 +104,116 @@ def _linked(percent: int):
     return linked
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each left set shares with each right one.
+
+    Shingles of many sets are counted by a matrix product, the others pair by pair.
+    """
+    sides = []
+    for sets in (left, right):
+        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.argsort(values)
+        sides.append((values[order], rows[order]))
+    (x, x_rows), (y, y_rows) = sides
+    shared = np.intersect1d(x, y)
+    x_from, y_from = np.searchsorted(x, shared), np.searchsorted(y, shared)
+    x_count, y_count = np.searchsorted(x, shared, "right") - x_from, np.searchsorted(y, shared, "right") - y_from
+    common = np.zeros((len(left), len(right)), np.float32)
+    pairs = x_count * y_count
+    frequent = pairs * 64 > common.size
+    columns = np.flatnonzero(frequent)
+    for lo in range(0, len(columns), _BLOCK):
+        at = columns[lo : lo + _BLOCK]
+        a, b = np.zeros((len(left), len(at)), np.float32), np.zeros((len(right), len(at)), np.float32)
+        a[x_rows[gather(x_from[at], x_count[at])], np.repeat(np.arange(len(at)), x_count[at])] = 1
+        b[y_rows[gather(y_from[at], y_count[at])], np.repeat(np.arange(len(at)), y_count[at])] = 1
+        common += a @ b.T
+    columns = np.flatnonzero(~frequent)
+    steps = np.cumsum(pairs[columns]) // _STEP
+    for at in np.split(columns, np.flatnonzero(np.diff(steps)) + 1):
+        each = np.repeat(at, x_count[at])
+        a = np.repeat(x_rows[gather(x_from[at], x_count[at])], y_count[each])
+        b = y_rows[gather(y_from[each], y_count[each])]
+        common += np.bincount(a * len(right) + b, minlength=common.size).reshape(common.shape)
+    return common
+
+
+def _cell_links(percent: int):
+    def cell_links(cell: pa.Table) -> pa.Table:
+        ids, groups, first = (cell.column(c).to_numpy() for c in ("id", "component", "first"))
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        both = _common([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
+        near = 100 * both >= percent * (sizes[left][:, None] + sizes[right] - both)
+        x, y = np.nonzero(near & (groups[left][:, None] != groups[right]))
+        return pa.table({"a": ids[left[x]], "b": ids[right[y]]})
+
+    return cell_links
+
+
+def _remaining_links(grouped: DataFrame, sets: DataFrame, workspace: Workspace, percent: int) -> DataFrame:
+    """Every link between sets of different groups that share a bucket.
+
+    Buckets that overlap hold much the same sets, so they are joined as one family where that
+    takes fewer pairs than one by one. In each family or bucket all sets outside its largest group
+    are compared with all sets, in cells of bounded size.
+    """
+    # A bucket of two was tested by its first centre, and buckets with the same members need one test.
+    buckets = workspace.keep(
+        "open",
+        grouped.groupBy("bucket")
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("members"),
+            F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("lowest"),
+        )
+        .filter("low <> high AND members > 2")
+        .groupBy("members", "who", "lowest")
+        .agg(F.min("bucket").alias("bucket")),
+    )
+    inside = workspace.keep("inside", grouped.join(buckets.select("bucket", "lowest"), "bucket").select("bucket", "lowest", "id", "component"))
+    families = components(inside.select("lowest", "id"), workspace, "families")
+    family_sizes = families.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("sets"))
+    placed = buckets.join(families, F.col("lowest") == F.col("node"), "left").select(
+        "bucket", F.col("members").cast("double").alias("members"), F.coalesce("component", "lowest").alias("family")
+    )
+    one_by_one = placed.groupBy("family").agg(F.sum(F.col("members") * F.col("members")).alias("pairs"))
+    whole = one_by_one.join(family_sizes, F.col("family") == F.col("component")).select(
+        "family", (F.col("sets").cast("double") * F.col("sets") <= F.col("pairs")).alias("whole")
+    )
+    places = placed.join(whole, "family").select("bucket", F.when(F.col("whole"), F.col("family")).otherwise(F.col("bucket")).alias("place"))
+    members = inside.join(places, "bucket").select("place", "id", "component").distinct()
+    members = workspace.keep("places", members.join(sets.select("id", (F.length("shingles") / 8).alias("n")), "id"))
+
+    def parts(n_sets: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n_sets / CELL_SETS, shingles / CELL_SHINGLES)).cast("int")
+
+    largest = F.max(F.struct("sets", "component", "shingles"))
+    cut = (
+        members.groupBy("place", "component")
+        .agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
+        .groupBy("place")
+        .agg(largest.alias("largest"), F.sum("sets").alias("sets"), F.sum("shingles").alias("shingles"))
+        .filter("sets > largest.sets")
+        .select(
+            "place", F.col("largest.component").alias("main"), parts(F.col("sets"), F.col("shingles")).alias("down"),
+            parts(F.col("sets") - F.col("largest.sets"), F.col("shingles") - F.col("largest.shingles")).alias("across"),
+        )
+    )
+    dealt = members.join(cut, "place")
+    part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = ["place", "id", "component"]
+    cells = (
+        dealt.filter("component <> main")
+        .select(*own, F.lit(True).alias("first"), part("across").alias("x"), every("down").alias("y"))
+        .unionByName(dealt.select(*own, F.lit(False).alias("first"), every("across").alias("x"), part("down").alias("y")))
+    )
+    return cells.join(sets, "id").groupBy("place", "x", "y").applyInArrow(_cell_links(percent), "a long, b long")
+
+
 def _orders(turn: int) -> list[Column]:
     """By what the members of a bucket line up for each of its centres; the first becomes the centre.
 
@@ -129,7 +242,8 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
     shared buckets. In each bucket that holds sets of several groups, a few members become
     centres and every other member is paired with them: pairs grow with the members, not with
     their square. Pairs are confirmed on the full shingle sets. Further rounds take other
-    centres, only in buckets that still hold several groups, until a round links nothing.
+    centres, only in buckets that still hold several groups, until a round links nothing. What
+    such buckets then still hold is compared in full, so no link within a bucket is missed.
 
     Texts with fewer words than ``size`` are one shingle; null texts and texts without words
     have none and are linked with nothing. Rows sharing an id count as one document when
@@ -200,6 +314,10 @@ def near_duplicates(docs: DataFrame, workspace: Workspace, percent: int = 80, si
             break
         known = [links] if groups is None else [links, groups.toDF("a", "b")]
         groups = components(reduce(DataFrame.unionByName, known), workspace, f"groups_{i}")
+    links = workspace.keep("last_links", _remaining_links(grouped, sets, workspace, percent))
+    if not links.isEmpty():
+        known = [links] if groups is None else [links, groups.toDF("a", "b")]
+        groups = components(reduce(DataFrame.unionByName, known), workspace, "last_groups")
     workspace.drop("sets")
 
     of_set = folded.select(*same_set, "id")

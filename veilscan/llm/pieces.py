@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilscan.llm.storage import ship_package
-from veilscan.llm.words import finished_hash, running_hash, span_hashes, text_slices
+from veilscan.llm.words import finished_hash, gather, running_hash, span_hashes, text_slices
 
 SLICE_BYTES = 1 << 19
 SPACE, NEWLINE = 0x20, 0x0A
@@ -20,12 +20,6 @@ _TABLE_BITS = 22
 _MEMO_BITS, _MEMO_PIECES = 20, 8
 
 
-def _gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of each run, run after run."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(counts.sum())
-
-
 class ChunkMemo:
     """Segmentations of chunks seen lately, of up to eight pieces; a new chunk takes its slot from an old one."""
 
@@ -45,7 +39,7 @@ class ChunkMemo:
         self.keys[at], self.counts[at], self.scores[at] = hashes[chosen], counts[chosen], scores[chosen]
         filled = np.arange(_MEMO_PIECES) < counts[chosen][:, None]
         rows = np.zeros(filled.shape, np.int32)
-        rows[filled] = pieces[_gather((np.cumsum(counts) - counts)[chosen], counts[chosen])]
+        rows[filled] = pieces[gather((np.cumsum(counts) - counts)[chosen], counts[chosen])]
         self.pieces[at] = rows
 
 
@@ -116,7 +110,7 @@ class PieceLattice:
         own = starts[ends == character_end[starts]]
         covered[own] = True
         alone = ~covered[first]
-        bare = _gather(first[alone], (after - first)[alone])
+        bare = gather(first[alone], (after - first)[alone])
         return (
             np.concatenate([starts, bare]), np.concatenate([ends, bare + 1]),
             np.concatenate([ids, self.byte_ids[data[bare]]]),
@@ -213,7 +207,7 @@ class PieceLattice:
         first = new[seen]
         sizes = (ends - starts)[first]
         pieces, counts, total, runner_up = self.best(
-            raw[_gather(starts[first], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+            raw[gather(starts[first], sizes)], np.concatenate([[0], np.cumsum(sizes)])
         )
         pairs = np.column_stack([total, runner_up])
 
@@ -222,8 +216,8 @@ class PieceLattice:
         until = np.concatenate([[0], np.cumsum(each)])
         flat = np.zeros(until[-1], np.int32)
         old = np.flatnonzero(known)
-        flat[_gather(until[old], each[old])] = self.memo.pieces[slots[old]][np.arange(_MEMO_PIECES) < each[old][:, None]]
-        flat[_gather(until[new], each[new])] = pieces[_gather((np.cumsum(counts) - counts)[which], counts[which])]
+        flat[gather(until[old], each[old])] = self.memo.pieces[slots[old]][np.arange(_MEMO_PIECES) < each[old][:, None]]
+        flat[gather(until[new], each[new])] = pieces[gather((np.cumsum(counts) - counts)[which], counts[which])]
         self.memo.put(names, pieces, counts, pairs)
 
         rows = np.searchsorted(starts, offsets)
@@ -237,7 +231,7 @@ class PieceLattice:
     def decode(self, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each row; without the space that encoding puts before it."""
         sizes = self.lengths[pieces]
-        data = self.bytes[_gather((self.ends - self.lengths)[pieces], sizes)].tobytes()
+        data = self.bytes[gather((self.ends - self.lengths)[pieces], sizes)].tobytes()
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
         texts, start = [], 0
         for end in ends.tolist():

@@ -44,6 +44,12 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return kept
 
 
+def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each run, run after run."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column of texts into runs of rows holding about ``size`` bytes each.
 

@@ -165,6 +165,7 @@ def test_pieces_round_trip(spark, docs, rows):
     model = tokenizer("piece_bpe_32k.model")
     decoded = decode_pieces(encode_pieces(docs, model), model).collect()
     assert Counter((r.doc_id, r.text) for r in decoded) == Counter((i, t or "") for i, t, *_ in rows)
+    assert all([o.score for o in r.others] == pytest.approx([r.next_score] if r.next_score is not None else []) for r in decoded)
 
 
 def test_best_and_next_segmentation():
@@ -185,6 +186,12 @@ def test_best_and_next_segmentation():
         raw = np.frombuffer(text.encode(), np.uint8)
         _, _, score, following = lattice.encode(raw, np.array([0, len(raw)]))
         assert [score[0], following[0]] == pytest.approx(best[:2])
+        best = sorted(ways(b" " + text.encode()), reverse=True)[:6]
+        flat, _, score, _, others = lattice.encode_n(raw, np.array([0, len(raw)]), 6)
+        found = [(flat, score[0]), *others[0]]
+        assert [s for _, s in found] == pytest.approx(best) == [lattice.scores[p].sum() for p, _ in found]
+        assert len({tuple(p) for p, _ in found}) == len(found)
+        assert {b"".join(pieces[i] for i in p) for p, _ in found} == {b" " + text.encode()}
 
 
 def test_misspelled_terms():

@@ -81,11 +81,11 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """Pieces and scores of each document, and a digest of the text decoded from them."""
+    """The two best segmentations of each document with scores, and a digest of the text decoded from the best."""
     model = tokenizer_path("piece_bpe_32k.model")
     decoded = decode_pieces(encode_pieces(documents(spark, root), model), model)
     return decoded.select(
-        "doc_id", "n_pieces", "score", "next_score", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+        "doc_id", "n_pieces", "pieces", "score", "next_score", "others", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
     )
 
 

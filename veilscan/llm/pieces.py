@@ -1,15 +1,17 @@
-"""SentencePiece encoding and decoding by the best path, and the next best, over the piece lattice."""
+"""SentencePiece encoding and decoding by the n best paths over the piece lattice."""
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from veilscan.llm.storage import ship_package
 from veilscan.llm.words import finished_hash, gather, running_hash, span_hashes, text_slices
@@ -18,6 +20,8 @@ SLICE_BYTES = 1 << 19
 SPACE, NEWLINE = 0x20, 0x0A
 _TABLE_BITS = 22
 _MEMO_BITS, _MEMO_PIECES = 20, 8
+_KEPT_SEARCHES = 10_000
+_DECODED_ROWS = 500
 
 
 class ChunkMemo:
@@ -48,6 +52,7 @@ class PieceLattice:
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray, byte_ids: np.ndarray):
         self.pieces, self.byte_ids, self.memo = pieces, byte_ids, ChunkMemo()
+        self.searches: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
         usable = [i for i, p in enumerate(pieces) if p and i not in set(byte_ids.tolist())]
         self.scores = scores.copy()
         # A byte stands for part of a character that is no piece, and costs more than any piece.
@@ -166,26 +171,53 @@ class PieceLattice:
         return taken[order], np.bincount(who, minlength=n), total, runner_up
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best segmentations of one text: A* from its end, guided by the forward scores."""
-        data = np.frombuffer(b" " + text.encode(), dtype=np.uint8) if text else np.zeros(0, np.uint8)
+        """The ``n`` best segmentations of one text, with the space that encoding puts before it."""
+        return self.search(b" " + text.encode() if text else b"", n)
+
+    def search(self, chunk: bytes, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of these bytes: A* from their end, guided by the forward scores."""
+        data = np.frombuffer(chunk, dtype=np.uint8)
         into: list[list[tuple[int, int]]] = [[] for _ in range(len(data) + 1)]
         for start, end, piece in zip(*(x.tolist() for x in self.edges(data, np.full(len(data), len(data)))), strict=True):
             into[end].append((start, piece))
         forward = [0.0]
         for node in into[1:]:
             forward.append(max((forward[s] + float(self.scores[p]) for s, p in node), default=-np.inf))
-        found, queue = [], [(-forward[-1], len(data), 0.0, ())]
+        serial, visits = count(), [0] * len(into)
+        found, queue = [], [(-forward[-1], len(data), next(serial), 0.0, None)]
         while queue and len(found) < n:
-            cost, node, suffix, path = heapq.heappop(queue)
+            cost, node, _, suffix, path = heapq.heappop(queue)
+            # The n best paths go through the n best ways from a node to the end.
+            visits[node] += 1
+            if visits[node] > n:
+                continue
             if not node:
-                found.append((-cost, list(path)))
+                pieces = []
+                while path:
+                    piece, path = path
+                    pieces.append(piece)
+                found.append((-cost, pieces))
             for start, piece in into[node]:
-                behind = suffix + float(self.scores[piece])
-                heapq.heappush(queue, (-(forward[start] + behind), start, behind, (piece, *path)))
+                if forward[start] > -np.inf:
+                    behind = suffix + float(self.scores[piece])
+                    heapq.heappush(queue, (-(forward[start] + behind), start, next(serial), behind, (piece, path)))
         return found
 
+    def _alternatives(self, chunk: bytes, best: list[int], n: int) -> list[tuple[float, list[int]]]:
+        """The best segmentation of a chunk and the ``n`` - 1 next ones, each with what it loses."""
+        if (chunk, n) not in self.searches:
+            if len(self.searches) >= _KEPT_SEARCHES:
+                self.searches.clear()
+            self.searches[chunk, n] = self.search(chunk, n)
+        found = self.searches[chunk, n]
+        return [(0.0, best), *((found[0][0] - score, pieces) for score, pieces in found if pieces != best)][:n]
+
     def encode(self, raw: np.ndarray, offsets: np.ndarray):
         """Pieces of each row (flat, with counts), their score, and the next best segmentation's score."""
+        return self.encode_n(raw, offsets, 1)[:4]
+
+    def encode_n(self, raw: np.ndarray, offsets: np.ndarray, n: int):
+        """What ``encode`` returns, and for each row the second to ``n``-th best segmentation with their scores."""
         some = np.diff(offsets) > 0
         raw = np.insert(raw, offsets[:-1][some], SPACE)
         offsets = offsets + np.concatenate([[0], np.cumsum(some)])
@@ -225,8 +257,30 @@ class PieceLattice:
         row_score = sums[rows[1:]] - sums[rows[:-1]]
         # The next best segmentation of a text differs in the one chunk where that costs least.
         loss = np.full(len(some), -np.inf)
-        np.maximum.at(loss, np.repeat(np.arange(len(some)), np.diff(rows)), scores[:, 1] - scores[:, 0])
-        return flat, until[rows[1:]] - until[rows[:-1]], row_score, row_score + loss
+        losses = scores[:, 0] - scores[:, 1]
+        np.maximum.at(loss, np.repeat(np.arange(len(some)), np.diff(rows)), -losses)
+        others = []
+        for lo, hi, score in zip(rows[:-1].tolist(), rows[1:].tolist(), row_score.tolist(), strict=True):
+            # The n best segmentations differ only in the n - 1 chunks where a change costs least.
+            cheapest = np.arange(lo, hi)
+            if hi - lo > n - 1:
+                cheapest = lo + np.argpartition(losses[lo:hi], n - 1)[: n - 1]
+            merged = [(0.0, ())]
+            for c in cheapest[np.isfinite(losses[cheapest])].tolist() if n > 1 else ():
+                own = self._alternatives(raw[starts[c] : ends[c]].tobytes(), flat[until[c] : until[c + 1]].tolist(), n)
+                merged = heapq.nsmallest(
+                    n, ((a + b, (*changes, (c, k, new)) if k else changes) for a, changes in merged for k, (b, new) in enumerate(own)),
+                    key=lambda x: (x[0], len(x[1])),
+                )
+            ways = []
+            for lost, changes in merged[1:]:
+                parts, at = [], until[lo]
+                for c, _, new in sorted(changes):
+                    parts += [flat[at : until[c]], np.array(new, np.int32)]
+                    at = until[c + 1]
+                ways.append((np.concatenate([*parts, flat[at : until[hi]]]), score - lost))
+            others.append(ways)
+        return flat, until[rows[1:]] - until[rows[:-1]], row_score, row_score + loss, others
 
     def decode(self, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each row; without the space that encoding puts before it."""
@@ -253,8 +307,24 @@ def _lattice(shared: Broadcast) -> PieceLattice:
     return _lattices[key]
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode every whole text: doc_id, pieces, score, and next_score, that of the second-best segmentation.
+_OTHERS = "others array<struct<pieces: array<int>, score: double>>"
+
+
+def _others_column(others: list[list[tuple[np.ndarray, float]]]) -> pa.Array:
+    ways = [way for row in others for way in row]
+    bounds = np.cumsum([0, *(len(pieces) for pieces, _ in ways)]).astype(np.int32)
+    flat = pa.array(np.concatenate([np.zeros(0, np.int32), *(pieces for pieces, _ in ways)]))
+    each = [pa.ListArray.from_arrays(bounds, flat), pa.array([score for _, score in ways], pa.float64())]
+    return pa.ListArray.from_arrays(
+        np.cumsum([0, *map(len, others)]).astype(np.int32), pa.StructArray.from_arrays(each, names=["pieces", "score"])
+    )
+
+
+def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
+    """Encode every whole text in its ``n`` best segmentations.
+
+    Returns doc_id, pieces and score of the best one, next_score, that of the second-best, and
+    others: pieces and score of the second to ``n``-th best, or of as many as there are.
 
     Pieces come from a SentencePiece model with byte fallback, read on the driver; the segmentation
     is the one with the highest sum of piece scores. Each distinct chunk between spaces in a few
@@ -272,31 +342,34 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id")
             for lo, hi, raw, offsets in text_slices(batch.column("text"), SLICE_BYTES):
-                flat, counts, score, following = own.encode(raw, offsets)
+                flat, counts, score, following, others = own.encode_n(raw, offsets, n)
                 bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 pieces = pa.ListArray.from_arrays(bounds, pa.array(flat.astype(np.int32)))
                 yield pa.record_batch(
-                    [ids.slice(lo, hi - lo), pieces, pa.array(score), pa.array(following, mask=np.isinf(following))],
-                    names=["doc_id", "pieces", "score", "next_score"],
+                    [ids.slice(lo, hi - lo), pieces, pa.array(score), pa.array(following, mask=np.isinf(following)), _others_column(others)],
+                    names=["doc_id", "pieces", "score", "next_score", "others"],
                 )
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, pieces array<int>, score double, next_score double")
+    return texts.mapInArrow(encode, f"doc_id long, pieces array<int>, score double, next_score double, {_OTHERS}")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """The texts that ``encode_pieces`` encoded: doc_id, n_pieces, score, next_score and text."""
+    """The texts that ``encode_pieces`` encoded: their columns, n_pieces and text."""
     ship_package(encoded.sparkSession)
     lattice = PieceLattice.load(model_file)
     shared = encoded.sparkSession.sparkContext.broadcast((lattice.pieces, lattice.scores, lattice.byte_ids))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _lattice(shared)
-        for batch in batches:
+        # The positions of all bytes of a text take many times its memory.
+        for batch in (whole.slice(lo, _DECODED_ROWS) for whole in batches for lo in range(0, whole.num_rows, _DECODED_ROWS)):
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             texts = own.decode(pieces.flatten().to_numpy(zero_copy_only=False), counts)
-            columns = [batch.column(c) for c in ("doc_id", "score", "next_score")]
-            yield pa.record_batch([*columns, pa.array(counts), pa.array(texts, pa.string())], names=["doc_id", "score", "next_score", "n_pieces", "text"])
+            yield pa.record_batch(
+                [*batch.columns, pa.array(counts), pa.array(texts, pa.string())], names=[*batch.schema.names, "n_pieces", "text"]
+            )
 
-    return encoded.mapInArrow(decode, "doc_id long, score double, next_score double, n_pieces long, text string")
+    schema = StructType([*encoded.schema, StructField("n_pieces", LongType()), StructField("text", StringType())])
+    return encoded.mapInArrow(decode, schema)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilscan.llm.alignment import align_tokens
 from veilscan.llm.exact import exact_duplicates as find_exact
 from veilscan.llm.lines import drop_repeated_lines
 from veilscan.llm.markov import markov_scores
 from veilscan.llm.mixing import mix_sources as mix
 from veilscan.llm.near import near_duplicates as find_near
 from veilscan.llm.neighbours import nearest_neighbours as find_neighbours
+from veilscan.llm.passages import drop_repeated_passages
 from veilscan.llm.pieces import decode_pieces, encode_pieces
 from veilscan.llm.quality import train_quality
 from veilscan.llm.storage import Workspace, documents
@@ -94,3 +96,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = markov_scores(documents(spark, root), ~_held_out(7, 2), Workspace(spark, "markov"))
     columns = [c for c in scores.columns if c != "doc_id"]
     return scores.select("doc_id", _held_out(7, 2).alias("held_out"), *columns)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses to passages of 13 words or more in earlier ones, and a digest of what is left."""
+    left = drop_repeated_passages(documents(spark, root))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document, and how usual the pairs of tokens that meet are."""
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned = align_tokens(documents(spark, root), *files, Workspace(spark, "alignment"), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -15,14 +15,15 @@ from veilscan.llm.storage import ship_package
 from veilscan.llm.words import gather, mix, span_hashes, text_slices, word_spans
 
 ANCHOR_WORDS = 4
-SLICE_BYTES = 8 << 20
-SHARD_BYTES = 24 << 20
+SLICE_BYTES = 4 << 20
+SHARD_BYTES = 32 << 20
 #: An anchor that this many of the sampled texts hold is common; a sample has about so many bytes.
 COMMON_TEXTS, SAMPLE_BYTES = 20, 16 << 20
 SEARCH_ENDS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_LAST = (1 << 63) - 1
-_FIELDS = {"anchors": np.uint64, "ids": np.int64, "versions": np.int32, "starts": np.int32, "counts": np.int32, "sizes": np.int32, "texts": np.uint8}
+_LAST, _SPACE = (1 << 63) - 1, 0x20
+_PLACES = {"anchors": np.uint64, "ids": np.int64, "versions": np.int32, "starts": np.int32}
+_FIELDS = _PLACES | {"counts": np.int32, "sizes": np.int32, "texts": np.uint8}
 _FOUND = "id long, version int, low int, high int"
 
 
@@ -92,17 +93,73 @@ def _first_of_equal(digests: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, n
     return groups, order[new]
 
 
+def _dealt(fields: dict[str, type], shard: np.ndarray, parts_of) -> pa.RecordBatch:
+    """One row a shard with the compressed columns that ``parts_of`` gives for its members."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    order, numbers, packed = np.argsort(shard, kind="stable"), [], []
+    for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        numbers.append(int(shard[own[0]]))
+        packed.append([pack(p.astype(t).tobytes()) for p, t in zip(parts_of(own), fields.values(), strict=True)])
+    return pa.record_batch([pa.array(numbers, pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*packed, strict=True))], names=["shard", *fields])
+
+
+def _read(shard: pa.Table, name: str) -> list[np.ndarray]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(unpack(x.as_buffer()), _FIELDS[name]) for x in shard.column(name)]
+
+
+def _places(window: int, shards: int, common: np.ndarray):
+    """Send the place of every segment to the shard of its anchor."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_ids, all_versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
+            for lo, hi, raw, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+                starts, ends, firsts = word_spans(raw, offsets)
+                anchors, rows, begins, _ = segments(span_hashes(raw, starts, ends), firsts, window, common)
+                if not len(anchors):
+                    continue
+                # An anchor that repeats within the slice is known to be shared: one witness tells the other slices.
+                _, witness, group, places = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+                known, witness = places[group] > 1, witness[places > 1]
+                shard = np.where(known, -1 - rows % shards, (anchors % np.uint64(shards)).astype(np.int64))
+                columns = [
+                    np.append(x, y) for x, y in (
+                        (anchors, anchors[witness]), (all_ids[lo:hi][rows], np.zeros(len(witness), np.int64)),
+                        (all_versions[lo:hi][rows], np.zeros(len(witness), np.int32)), (begins - firsts[rows], np.full(len(witness), -1)),
+                    )
+                ]
+                shard = np.append(shard, (anchors[witness] % np.uint64(shards)).astype(np.int64))
+                yield _dealt(_PLACES, shard, lambda own: [c[own] for c in columns])
+
+    return places
+
+
+def _shared(shard: pa.Table) -> pa.Table:
+    """The places of anchors that stand more than once; all places of an anchor are in one shard."""
+    anchors, ids, versions, starts = (np.concatenate(_read(shard, name)) for name in _PLACES)
+    if shard.column("shard")[0].as_py() >= 0:
+        _, group, places = np.unique(anchors, return_inverse=True, return_counts=True)
+        keep = (places[group] > 1) & (starts >= 0)
+        ids, versions, starts = ids[keep], versions[keep], starts[keep]
+    return pa.table({"id": ids, "version": versions, "start": starts})
+
+
 def _cut(window: int, shards: int, common: np.ndarray):
-    schema = pa.schema([("shard", pa.int32()), *((name, pa.binary()) for name in _FIELDS)])
+    """Send the text of every segment with a shared anchor to the anchor's shard."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             all_ids, all_versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
             for lo, hi, raw, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 starts, ends, firsts = word_spans(raw, offsets)
                 words = span_hashes(raw, starts, ends)
+                chosen = batch.column("starts").slice(lo, hi - lo)
+                wanted = np.zeros(len(words) + 1, dtype=bool)
+                wanted[np.repeat(firsts[:-1], chosen.value_lengths().to_numpy()) + chosen.flatten().to_numpy()] = True
                 anchors, rows, begins, counts = segments(words, firsts, window, common)
+                keep = wanted[begins]
+                anchors, rows, begins, counts = anchors[keep], rows[keep], begins[keep], counts[keep]
                 if not len(anchors):
                     continue
                 ids, versions = all_ids[lo:hi][rows], all_versions[lo:hi][rows]
@@ -110,21 +167,43 @@ def _cut(window: int, shards: int, common: np.ndarray):
                 # Copies of an earlier text of the slice are settled: they travel without text, dealt by row.
                 settled = ids > ids[first][groups]
                 shard = np.where(settled, -1 - rows % shards, (anchors % np.uint64(shards)).astype(np.int64))
-                order, out = np.argsort(shard, kind="stable"), []
-                raw = np.append(raw, np.uint8(0x20))
-                for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-                    sizes = np.where(settled[own], 0, ends[begins[own] + counts[own] + window - 2] - starts[begins[own]] + 1)
-                    texts = raw[gather(starts[begins[own]], sizes)]
+                from_ = starts[begins]
+                sizes = np.where(settled, 0, ends[begins + counts + window - 2] - from_ + 1)
+                raw = np.append(raw, np.uint8(_SPACE))
+
+                def parts(own: np.ndarray) -> list[np.ndarray]:
+                    texts = raw[gather(from_[own], sizes[own])]
                     # The byte after a segment may belong to the next row.
-                    texts[np.cumsum(sizes)[sizes > 0] - 1] = 0x20
-                    parts = [anchors[own], ids[own], versions[own], begins[own] - firsts[rows[own]], counts[own], sizes, texts]
-                    packed = (pack(p.astype(t).tobytes()) for p, t in zip(parts, _FIELDS.values(), strict=True))
-                    out.append([int(shard[own[0]]), *packed])
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema)
+                    texts[np.cumsum(sizes[own])[sizes[own] > 0] - 1] = _SPACE
+                    return [anchors[own], ids[own], versions[own], begins[own] - firsts[rows[own]], counts[own], sizes[own], texts]
+
+                yield _dealt(_FIELDS, shard, parts)
 
     return cut
 
 
+def _search(window: int):
+    def search(shard: pa.Table) -> pa.Table:
+        ids, versions, starts, counts = (np.concatenate(_read(shard, name)).astype(np.int64) for name in ("ids", "versions", "starts", "counts"))
+        if shard.column("shard")[0].as_py() < 0:
+            return _found(window, ids, versions, starts, starts + counts - 1)
+        words = []
+        for raw in _read(shard, "texts"):
+            from_, to, _ = word_spans(raw, np.array([0, len(raw)]))
+            words.append(span_hashes(raw, from_, to))
+        words = np.concatenate(words)
+        sizes = counts + window - 1
+        begins = np.cumsum(sizes) - sizes
+        groups, first = _first_of_equal(_digests(words, begins, sizes), ids)
+        earliest = _earliest(words, begins[first], counts[first], ids[first], window)
+        before = np.cumsum(counts[first]) - counts[first]
+        covered = earliest[gather(before[groups], counts)] < np.repeat(ids, counts)
+        segment, low, high = _runs(starts, counts, covered)
+        return _found(window, ids[segment], versions[segment], low, high)
+
+    return search
+
+
 def _runs(begins: np.ndarray, counts: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment, first and last covered window of each run of covered windows; ``covered`` lists all segments' windows."""
     owner = np.repeat(np.arange(len(begins)), counts)
@@ -235,9 +314,9 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             change = np.bincount(row + low, minlength=len(starts) + 1) - np.bincount(row + high, minlength=len(starts) + 1)
             gone = np.cumsum(change)[: len(starts)] > 0
             sizes = np.where(gone, 0, ends - starts + 1)
-            kept = np.append(raw, np.uint8(0x20))[gather(starts, sizes)]
+            kept = np.append(raw, np.uint8(_SPACE))[gather(starts, sizes)]
             last = np.cumsum(sizes)
-            kept[last[~gone] - 1] = 0x20
+            kept[last[~gone] - 1] = _SPACE
             bounds = np.append(0, last)[firsts]
             texts = [kept[a : max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             removed = np.append(0, np.cumsum(gone))[firsts]
@@ -252,11 +331,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     text, the words left joined by one space. Runs are judged on the texts as given.
 
     Each run of words has an anchor, the few words in it with the smallest hash, so equal runs meet
-    in one shard wherever they stand. A shard drops anchors that stand once, builds an FM-index of the
-    different texts left and searches all of their runs backwards: the matches that reach full length
-    name every document that holds them. Copies of a text within a task are settled there, so a passage
-    of most documents reaches its shard once a task; runs of common words are anchors only where
-    nothing else is, so no shard collects them.
+    in one shard wherever they stand. First only anchors are dealt out, to find those that stand more
+    than once; the text around these follows. A shard builds an FM-index of its different texts
+    and searches all of their runs backwards: the matches that reach full length name every document
+    that holds them. Copies within a slice of a task are settled there, so a passage of most documents
+    reaches its shard once a slice; runs of common words are anchors only where nothing else is, so no
+    shard collects them.
 
     Null texts and texts shorter than a run lose nothing. A row without a doc_id counts as later than
     all others. Rows that share a doc_id are one document and take nothing from each other. Other
@@ -269,12 +349,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         F.hash(text).alias("version"), text.alias("text"),
     )
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + total // SHARD_BYTES
-    cut = texts.select("id", "version", "text").mapInArrow(
-        _cut(window, shards, _common_anchors(texts, total)), "shard int, " + ", ".join(f"{name} binary" for name in _FIELDS)
-    )
+    shards, common = 1 + total // SHARD_BYTES, _common_anchors(texts, total)
+    columns = lambda fields: "shard int, " + ", ".join(f"{name} binary" for name in fields)
+    places = texts.select("id", "version", "text").mapInArrow(_places(window, shards, common), columns(_PLACES))
+    shared = places.groupBy("shard").applyInArrow(_shared, "id long, version int, start int")
+    starts = shared.groupBy("id", "version").agg(F.collect_set("start").alias("starts"))
+    # Both joins take all columns of the texts, so they share one shuffle of them.
+    cut = texts.join(starts, ["id", "version"]).select(*texts.columns, "starts").mapInArrow(_cut(window, shards, common), columns(_FIELDS))
     found = cut.groupBy("shard").applyInArrow(_search(window), _FOUND)
     of_text = found.groupBy("id", "version").agg(F.collect_list(F.struct("low", "high")).alias("found"))
-    return texts.join(of_text, ["id", "version"], "left").select("doc_id", "text", "found").mapInArrow(
+    return texts.join(of_text, ["id", "version"], "left").select(*texts.columns, "found").mapInArrow(
         _removed, "doc_id long, n_words long, n_removed long, text string"
     )

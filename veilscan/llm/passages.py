@@ -215,38 +215,6 @@ def _runs(begins: np.ndarray, counts: np.ndarray, covered: np.ndarray) -> tuple[
     return owner[edges[:-1]], place[edges[:-1]], place[edges[1:] - 1]
 
 
-def _search(window: int):
-    def search(shard: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
-        read = lambda name: [np.frombuffer(unpack(x.as_buffer()), _FIELDS[name]) for x in shard.column(name)]
-        anchors, ids, versions, starts, counts = (np.concatenate(read(name)) for name in list(_FIELDS)[:5])
-        if shard.column("shard")[0].as_py() < 0:
-            return _found(window, ids, versions, starts, starts + counts - 1)
-        # All places of an anchor are in this shard: one that stands once repeats nothing.
-        _, group, places = np.unique(anchors, return_inverse=True, return_counts=True)
-        shared = places[group] > 1
-        if not shared.any():
-            return _found(window, *(np.zeros(0, np.int64) for _ in range(4)))
-        words, at = [np.zeros(0, np.uint64)], 0
-        for sizes, text in zip(read("sizes"), shard.column("texts"), strict=True):
-            own, at = shared[at : at + len(sizes)], at + len(sizes)
-            raw = np.frombuffer(unpack(text.as_buffer()), np.uint8)[gather((np.cumsum(sizes) - sizes)[own], sizes[own])]
-            from_, to, _ = word_spans(raw, np.array([0, len(raw)]))
-            words.append(span_hashes(raw, from_, to))
-        words = np.concatenate(words)
-        ids, versions, starts, counts = ids[shared], versions[shared], starts[shared].astype(np.int64), counts[shared].astype(np.int64)
-        sizes = counts + window - 1
-        begins = np.cumsum(sizes) - sizes
-        groups, first = _first_of_equal(_digests(words, begins, sizes), ids)
-        earliest = _earliest(words, begins[first], counts[first], ids[first], window)
-        before = np.cumsum(counts[first]) - counts[first]
-        covered = earliest[gather(before[groups], counts)] < np.repeat(ids, counts)
-        segment, low, high = _runs(starts, counts, covered)
-        return _found(window, ids[segment], versions[segment], low, high)
-
-    return search
-
-
 def _earliest(words: np.ndarray, begins: np.ndarray, counts: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
     """The smallest id that holds each window of the given different segments."""
     sizes = counts + window - 1

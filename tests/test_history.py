@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from veilscan.operators.comments import comment_verdicts
-from veilscan.operators.history import pii_changes, rescan_queue
+from veilscan.operators.history import pii_changes, pii_status_by_month, rescan_queue, suggest_pii_columns
 from veilscan.plans.scan import DatabaseScan
 from veilscan.plans.settings import parse_settings
 from veilscan.sources.tables import ScanTable
@@ -62,3 +62,27 @@ def test_rules_of_the_settings_flag_a_column(spark):
     staff = spark.createDataFrame([(1, "ST-1234"), (2, "ST-9876")], "id long, code string")
     run = DatabaseScan(spark, [ScanTable("d", "staff", staff)], None, settings).run()
     assert [(r.status, r.entity) for r in run.column_verdicts().collect()] == [("DETECTED", "STAFF_ID")]
+
+
+def test_status_by_month(spark):
+    rows = [
+        (1, "d", "t", "a", "CLEAN", None, dt.datetime(2026, 1, 31, 23, 59)), (2, "d", "t", "a", "DETECTED", "A", dt.datetime(2026, 3, 1)),
+        (2, "d", "t", "a", "DETECTED", "A", dt.datetime(2026, 3, 1)), (3, "d", "t", "b", "CLEAN", None, dt.datetime(2026, 3, 2)),
+        (4, "d", "t", "b", "ERROR", None, dt.datetime(2026, 3, 3)), (5, "e", "t", "a", "SKIPPED", None, dt.datetime(2026, 4, 1)),
+    ]
+    found = {(r.db, r.month.month, *r[2:]) for r in pii_status_by_month(spark.createDataFrame(rows, VERDICTS)).collect()}
+    assert found == {("d", 1, 1, 0, 1, 0), ("d", 2, 1, 0, 1, 0), ("d", 3, 2, 1, 0, 1), ("d", 4, 2, 1, 0, 1), ("e", 4, 1, 0, 0, 0)}
+
+
+def test_columns_suggested_by_their_name(spark):
+    catalog = spark.createDataFrame(
+        [("d", t, c, 0, "string", False) for t, c in (("new", "Mail"), ("new", "size"), ("old", "mail"), ("new", "other"), ("new", "Mail"))],
+        "db string, table_name string, column_name string, ordinal int, data_type string, is_temporary boolean",
+    )
+    history = verdicts(
+        spark,
+        (1, "old", "mail", "DETECTED", "B"), (2, "gone", "MAIL", "DETECTED", "A"), (3, "x", "mail", "CLEAN", None), (4, "x", "mail", "ERROR", None),
+        (5, "y", "mail", "CLEAN", None), (6, "y", "mail", "DETECTED", None), (7, "y", "size", "CLEAN", None),
+    )
+    found = [tuple(r) for r in suggest_pii_columns(catalog, history).collect()]
+    assert found == [("d", "new", "Mail", 4, 3, 0.75, "A")]

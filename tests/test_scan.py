@@ -103,3 +103,22 @@ def test_rule_validation_reasons(spark):
         4: (True, False, "disabled"),
     }
     assert [r.name for r in user_rules(rules)] == ["emp"]
+
+
+def test_scan_writes_what_it_finds_and_what_it_rejects(spark):
+    rules = spark.createDataFrame(
+        [(1, "STAFF", "staff", "S-1", 0.9, True), (2, "BROKEN", "bad", "(", 0.9, True), (3, "OFF", "off", "x", 0.9, False)],
+        "rule_id bigint, entity string, name string, regex string, score double, enabled boolean",
+    ).withColumn("score", F.col("score").cast("decimal(5,4)"))
+    scan = DatabaseScan(spark, made_up_tables(spark), rules, ScanSettings(max_parallel_tables=1)).run()
+    assert {(r.name, r.reason) for r in scan.rejected_rules().collect()} == {("bad", "invalid_regex"), ("off", "disabled")}
+    assert {r.db for r in spark.read.parquet(scan.tables_path).select("db").collect()} == {"shop"}
+    batches = spark.read.parquet(scan.columns_path).select("batch_id", "table_name").distinct().collect()
+    assert len(batches) == 2 == len({r.batch_id for r in batches})
+
+
+def test_tables_come_from_the_catalog(spark, small_dir):
+    from veilscan import jobs
+
+    assert [t.name for t in jobs.database_tables(spark, small_dir)] == ["contacts", "payments", "tickets"]
+    assert jobs.database_tables(spark, small_dir, "no such database") == []

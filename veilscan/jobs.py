@@ -35,6 +35,13 @@ def scan_targets(spark: SparkSession, root: str, names=SCAN_TABLES) -> list[T.Sc
     return T.open_tables(spark, SCAN_DB, names, root=root)
 
 
+def database_tables(spark: SparkSession, root: str, db: str = SCAN_DB) -> list[T.ScanTable]:
+    """Every table that the catalog export lists for ``db``, temporary views left out."""
+    listed = T.list_tables(table(spark, root, "catalog_columns")).where(F.col("db") == db)
+    names = [r.table_name for r in listed.select("table_name").orderBy("table_name").collect()]
+    return T.open_tables(spark, db, names, root=root)
+
+
 def all_cells(spark: SparkSession, root: str) -> DataFrame:
     return C.to_cells(spark, scan_targets(spark, root))
 
@@ -220,9 +227,8 @@ def column_verdicts(spark, root):
 
 
 def table_verdicts(spark, root):
-    targets = scan_targets(spark, root)
-    verdicts = S.scan_table(spark, targets, rules_in_force(spark, root))
-    return V.table_verdicts(T.tables_frame(spark, targets), verdicts)
+    """Table verdicts as the database scan writes them, read back."""
+    return _database_scan(spark, root).run().table_verdicts()
 
 
 def scan_table(spark, root):
@@ -232,7 +238,7 @@ def scan_table(spark, root):
 
 def _database_scan(spark, root, settings=ScanSettings(), run_id=None) -> S.DatabaseScan:
     return S.DatabaseScan(
-        spark, scan_targets(spark, root), table(spark, root, "scan_rules"), settings, run_id
+        spark, database_tables(spark, root, settings.database_name), table(spark, root, "scan_rules"), settings, run_id
     )
 
 
@@ -249,9 +255,10 @@ def scan_database_unkeyed(spark, root):
 
 
 def resume_database_scan(spark, root):
-    """Scan, stop between a batch's two writes, then restart the same run to the end."""
-    first = _database_scan(spark, root).run(stop_after=0, stop_before_commit=True)
-    return _database_scan(spark, root, run_id=first.run_id).run().column_verdicts()
+    """Scan table by table, stop between the second one's two writes, then restart the same run to the end."""
+    settings = ScanSettings(max_parallel_tables=1)
+    first = _database_scan(spark, root, settings).run(stop_after=1, stop_before_commit=True)
+    return _database_scan(spark, root, settings, first.run_id).run().column_verdicts()
 
 
 def threshold_sweep(spark, root):
@@ -310,7 +317,7 @@ def catalog_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_and_tag(spark: SparkSession, root: str, settings_json: str | None = None) -> DataFrame:
-    """Read settings, scan database crm, then tag its flagged columns and tables.
+    """Read settings, scan the database they name, then tag its flagged columns and tables.
 
     Tables that fail are rows of the scan's table verdicts; requests that fail
     are rows with their outcome. Settings keys that are missing take defaults.
@@ -319,9 +326,7 @@ def scan_and_tag(spark: SparkSession, root: str, settings_json: str | None = Non
     from veilscan.plans.settings import parse_settings
 
     settings = parse_settings(settings_json)
-    scan = _database_scan(spark, root, settings)
-    scan.rule_report()
-    verdicts = scan.run().column_verdicts()
+    verdicts = _database_scan(spark, root, settings).run().column_verdicts()
     outcomes = tag_sync_for(spark, root, "scan_and_tag").run(tag_requests(verdicts))
     return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")
 
@@ -336,6 +341,26 @@ def tag_by_comment(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.select("type_name", "name_key", "entity", "guid", "outcome")
 
 
+def fetch_entities(spark: SparkSession, root: str) -> DataFrame:
+    """What a search, and a lookup where needed, answered for each flagged column and table."""
+    from veilscan.operators.history import flagged_columns
+    from veilscan.operators.tagging import tag_requests
+    from veilscan.plans.fetch import fetch_entities as fetch
+    from veilscan.session import job_path, new_run_id
+    from veilscan.sources.metadata import RecordedService
+
+    service = RecordedService(*(table(spark, root, name) for name in ("api_replies", "entity_hits", "lookup_replies")))
+    requests = tag_requests(flagged_columns(table(spark, root, "scan_verdicts")))
+    return fetch(requests, service, job_path(spark, "fetch_entities", new_run_id())).summary
+
+
+def lost_pii_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Entities that no longer carry the PII tag a sync gave them."""
+    from veilscan.operators.tagging import lost_tags
+
+    return lost_tags(*(table(spark, root, name) for name in ("tag_log", "entity_hits", "lookup_replies")))
+
+
 # --- scan history ------------------------------------------------------------
 
 def pii_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +377,20 @@ def rescan_queue(spark: SparkSession, root: str) -> DataFrame:
     return queue(table(spark, root, "catalog_columns"), table(spark, root, "scan_verdicts"))
 
 
+def suggest_pii_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Never scanned columns whose namesakes hold personal data."""
+    from veilscan.operators.history import suggest_pii_columns as suggest
+
+    return suggest(table(spark, root, "catalog_columns"), table(spark, root, "scan_verdicts"))
+
+
+def pii_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many columns of each database were known to hold personal data, month by month."""
+    from veilscan.operators.history import pii_status_by_month as by_month
+
+    return by_month(table(spark, root, "scan_verdicts"))
+
+
 # --- profiles and prevalence -------------------------------------------------
 
 def _scan_columns(spark: SparkSession, root: str) -> DataFrame:

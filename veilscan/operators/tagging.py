@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilscan.sources.metadata import COLUMN_TYPE, TABLE_TYPE, TAG, latest_lookups
+from veilscan.sources.metadata import COLUMN_TYPE, TABLE_TYPE, TAG, entity_name, latest_lookups, type_names
 
 REQUEST_KEY = ["type_name", "name_key"]
 REQUEST_COLUMNS = [
@@ -29,6 +29,11 @@ def usable(guid: Column) -> Column:
     return guid.isNotNull() & (guid != "") & (guid != "-1")
 
 
+def placeholder(guid: Column) -> Column:
+    """The guid '-1', which the search gives for an entity that only a lookup by name identifies."""
+    return F.coalesce(guid == "-1", F.lit(False))
+
+
 def column_requests(columns: DataFrame) -> DataFrame:
     """A column-tag request for each (db, table_name, column_name, entity) row."""
     return columns.select(
@@ -100,21 +105,18 @@ def resolve_guids(matched: DataFrame, lookups: DataFrame) -> DataFrame:
         F.col("guid").alias("_lg"),
         F.col("tags").alias("_lt"),
     )
-    placeholder = F.col("guid") == "-1"
-    need = matched.where(placeholder)
-    rest = matched.where(~placeholder | F.col("guid").isNull())
-    resolved = need.join(last, ["type_name", "name"], "left")
-    ok = F.coalesce(F.col("_ls") == 200, F.lit(False))
-    looked = resolved.select(
-        *[c for c in matched.columns if c not in ("guid", "tags")],
-        F.when(ok, F.col("_lg")).otherwise(F.lit("-1")).alias("guid"),
-        F.when(ok, F.col("_lt")).alias("tags"),
-        F.when(ok, F.lit("lookup")).otherwise(F.lit("lookup_failed")).alias("source"),
+    # Requests that need no lookup get a key that no name has, one of their own each, so they spread over all tasks.
+    wanted = F.when(placeholder(F.col("guid")), F.col("name")).otherwise(F.concat(F.lit("\0"), "name_key"))
+    joined = matched.withColumn("_wanted", wanted).join(
+        last.withColumnsRenamed({"name": "_wanted"}), ["type_name", "_wanted"], "left"
     )
-    kept = rest.withColumn(
-        "source", F.when(F.col("hit_id").isNotNull(), F.lit("search"))
+    asked, ok = placeholder(F.col("guid")), F.coalesce(F.col("_ls") == 200, F.lit(False))
+    return joined.select(
+        *[c for c in matched.columns if c not in ("guid", "tags")],
+        F.when(~asked, F.col("guid")).when(ok, F.col("_lg")).otherwise(F.lit("-1")).alias("guid"),
+        F.when(~asked, F.col("tags")).when(ok, F.col("_lt")).alias("tags"),
+        F.when(asked & ok, "lookup").when(asked, "lookup_failed").when(F.col("hit_id").isNotNull(), "search").alias("source"),
     )
-    return kept.unionByName(looked)
 
 
 def unresolved_requests(resolved: DataFrame) -> DataFrame:
@@ -233,3 +235,21 @@ def catalog_tag_coverage(resolved_tags: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(ok, F.lit(False))).alias("n_with_entity"),
         F.count_if(F.col("has_tag")).alias("n_tagged"),
     )
+
+
+def lost_tags(tag_log: DataFrame, hits: DataFrame, lookups: DataFrame, tag: str = TAG) -> DataFrame:
+    """Entities seen without ``tag`` after it was last applied, which a sync would skip as already tagged.
+
+    An entity is seen in search hits and in successful lookups. Of its latest sightings, all at the
+    same time, none may carry the tag; its name is the first in ascending order among them.
+    """
+    applied = tag_log.where((F.col("tag") == tag) & usable(F.col("guid"))).groupBy("guid").agg(F.max("applied_at").alias("applied_at"))
+    tagged = F.array_contains(type_names(F.col("classifications")), tag).alias("tagged")
+    seen = hits.select("guid", F.col("searched_at").alias("seen_at"), entity_name().alias("name"), tagged).unionByName(
+        lookups.where("status = 200").select("guid", F.col("looked_up_at").alias("seen_at"), F.col("qualified_name").alias("name"), tagged)
+    )
+    times = seen.groupBy("guid", "seen_at").agg(F.max("tagged").alias("tagged"), F.min("name").alias("name"))
+    last = times.groupBy("guid").agg(F.max(F.struct("seen_at", "tagged", "name")).alias("last"))
+    return applied.join(last, "guid").where("last.seen_at > applied_at AND NOT last.tagged").select(
+        "guid", "last.name", "applied_at", "last.seen_at"
+    )

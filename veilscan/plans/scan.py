@@ -31,6 +31,7 @@ COLUMNS_SCHEMA = (
     "db string, table_name string, column_name string, status string, entity string, "
     "n_hits bigint, n_sampled bigint, n_errors bigint, batch_id string"
 )
+REJECTED_SCHEMA = "rule_id bigint, entity string, name string, reason string"
 TABLES_SCHEMA = (
     "db string, table_name string, has_pii boolean, n_pii_columns bigint, error string, batch_id string"
 )
@@ -97,8 +98,9 @@ def _batches(items: Sequence[ScanTable], size: int) -> list[list[ScanTable]]:
 class DatabaseScan:
     """A database scan that commits its verdicts batch by batch.
 
-    Tables are planned ``max_parallel_tables`` at a time. Each batch's column
-    verdicts are written under the run id, then its table verdicts, which are
+    User rules that cannot be used are written with their reasons before the first
+    batch. Tables are planned ``max_parallel_tables`` at a time. Each batch's column
+    verdicts are written to a folder of their own, then its table verdicts, which are
     the commit record: a restart with the same run id skips committed tables,
     and column rows of a batch with no commit record are never read. A batch
     that fails is retried table by table; a table that still fails is
@@ -123,10 +125,11 @@ class DatabaseScan:
         self.job = job
         self.columns_path = job_path(spark, job, self.run_id, "column_verdicts")
         self.tables_path = job_path(spark, job, self.run_id, "table_verdicts")
+        self.rejected_path = job_path(spark, job, self.run_id, "rejected_rules")
 
-    def rule_report(self) -> DataFrame | None:
-        """validate_rules over the rules table: which are used, and why others are not."""
-        return None if self.rules_table is None else validate_rules(self.rules_table)
+    def rejected_rules(self) -> DataFrame:
+        """User rules that this run leaves out, each with the reason."""
+        return self._read(self.rejected_path, REJECTED_SCHEMA)
 
     def committed(self) -> set[tuple[str, str]]:
         """(db, table) pairs whose verdicts this run has committed."""
@@ -144,13 +147,12 @@ class DatabaseScan:
     ) -> None:
         readable = [t for t in batch if t.frame is not None]
         verdicts = scan_table(self.spark, readable, rules, self.settings)
-        verdicts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "db"
-        ).parquet(self.columns_path)
+        own = f"{self.columns_path}/batch_id={batch_id}"
+        verdicts.write.partitionBy("db").parquet(own)
         if not commit:
             return
-        written = self._read(self.columns_path, COLUMNS_SCHEMA).where(F.col("batch_id") == batch_id)
-        tv = table_verdicts(tables_frame(self.spark, batch), written.drop("batch_id"))
+        written = self.spark.read.schema(verdicts.schema).parquet(own)
+        tv = table_verdicts(tables_frame(self.spark, batch), written)
         tv.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("db").parquet(
             self.tables_path
         )
@@ -162,6 +164,9 @@ class DatabaseScan:
         ``stop_before_commit`` the next batch's column verdicts are written but
         not committed, as when a run is killed between the two writes.
         """
+        if self.rules_table is not None and not path_exists(self.spark, f"{self.rejected_path}/_SUCCESS"):
+            rejected = validate_rules(self.rules_table).where("NOT used").select("rule_id", "entity", "name", "reason")
+            rejected.write.mode("overwrite").parquet(self.rejected_path)
         rules = scan_rules_in_force(self.rules_table)
         done = self.committed()
         pending = [t for t in self.tables if (t.db, t.name) not in done]

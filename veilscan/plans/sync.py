@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from veilscan.operators import tagging as G
 from veilscan.session import job_path, new_run_id, path_exists
-from veilscan.sources.metadata import TAG, TagLog, latest_search_replies, read_entities
+from veilscan.sources.metadata import TAG, RecordedService, TagLog, latest_search_replies, read_entities
 
 LOGGED_OUTCOMES = ("TAGGED", "CONFLICT_SKIP")
 
@@ -84,12 +84,15 @@ class TagSync:
         """Outcome per request; TAGGED and CONFLICT_SKIP guids are appended to the tag log."""
         resolved = materialize(self.resolve(requests), self.path("resolved"))
         searches = latest_search_replies(self.replies)
+        pending = materialize(G.pending_tags(resolved, self.tag_log.frame()), self.path("pending"))
         # Hits of a search that failed may be stale, so nothing is posted for them.
         failed = searches.where(~F.col("search_status").eqNullSafe(F.lit(200)))
-        pending = G.pending_tags(resolved, self.tag_log.frame()).join(failed, ["type_name", "query"], "left_anti")
-        pending = materialize(pending, self.path("pending"))
-        posted = publish_tags(pending, self.service, self.path("replies"))
-        outcomes = G.tag_outcomes(resolved, pending, searches, posted)
+        search = ["type_name", "query"]
+        posted = publish_tags(pending.join(failed, search, "left_anti"), self.service, self.path("replies"))
+        # What the service last said about a guid that is held back still tells whether its request is in error.
+        held = pending.join(failed, search, "left_semi").select("guid").distinct().join(posted, "guid", "left_anti")
+        replies = posted.unionByName(RecordedService(self.replies).post(held))
+        outcomes = G.tag_outcomes(resolved, pending, searches, replies)
         outcomes = materialize(outcomes, self.path("outcomes"))
         self.tag_log.append(
             outcomes.where(F.col("outcome").isin(*LOGGED_OUTCOMES)).select("guid"), self.run_id, TAG

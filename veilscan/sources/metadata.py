@@ -7,11 +7,14 @@ are joined instead. Either way the rest of the sync works on DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from veilscan.session import path_exists
 
@@ -19,6 +22,17 @@ TAG = "PII"
 COLUMN_TYPE = "iceberg_column"
 TABLE_TYPE = "iceberg_table"
 REPLIES_SCHEMA = "guid string, status int, body string, error string"
+CLASSIFICATIONS_TYPE = "array<struct<typeName:string>>"
+HIT_COLUMNS = ("hit_id", "hit_rank", "guid", "attr_qualified_name", "qualified_name", "display_text", "classifications")
+HIT_TYPE = (
+    "struct<hit_id:bigint,hit_rank:int,guid:string,attr_qualified_name:string,qualified_name:string,"
+    f"display_text:string,classifications:{CLASSIFICATIONS_TYPE}>"
+)
+#: One row for the reply to each search, without a hit, and one for each hit.
+SEARCHED_SCHEMA = f"type_name string, query string, status int, error string, hit {HIT_TYPE}"
+LOOKED_UP_SCHEMA = (
+    f"type_name string, qualified_name string, status int, guid string, classifications {CLASSIFICATIONS_TYPE}, error string"
+)
 
 
 def type_names(classifications: Column) -> Column:
@@ -34,13 +48,18 @@ def _nonempty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
+def entity_name() -> Column:
+    """The first non-empty of a hit's three name fields."""
+    return F.coalesce(_nonempty("attr_qualified_name"), _nonempty("qualified_name"), _nonempty("display_text"))
+
+
 def read_entities(hits: DataFrame) -> DataFrame:
     """Search hits as entities with a usable name, name key and tag list.
 
     The name is the first non-empty of the three name fields; the name key is
     the name up to its first '@' (the cluster is not part of it).
     """
-    name = F.coalesce(_nonempty("attr_qualified_name"), _nonempty("qualified_name"), _nonempty("display_text"))
+    name = entity_name()
     return hits.select(
         "hit_id", "type_name", "query", "hit_rank", "guid",
         name.alias("name"),
@@ -80,15 +99,22 @@ def latest_post_replies(replies: DataFrame) -> DataFrame:
     return latest(post, ["guid"], ["replied_at", "reply_id"], ["status", "body", "error"])
 
 
+def _hit_of(prefix: str) -> Column:
+    return F.struct(*[F.col(f"{prefix}.{c}") for c in HIT_COLUMNS])
+
+
 class RecordedService:
-    """Replies of the metadata service taken from a recorded export.
+    """Answers of the metadata service taken from a recorded export.
 
     A post to a guid answers with the latest recorded post reply for it; a
-    guid never posted before answers 204 with an empty body.
+    guid never posted before answers 204 with an empty body. A search without a
+    recorded reply succeeded; a name without a recorded lookup is unknown (404).
     """
 
-    def __init__(self, replies: DataFrame):
+    def __init__(self, replies: DataFrame, hits: DataFrame | None = None, lookups: DataFrame | None = None):
         self.replies = replies
+        self.hits = hits
+        self.lookups = lookups
 
     def post(self, guids: DataFrame) -> DataFrame:
         recorded = latest_post_replies(self.replies).withColumn("_known", F.lit(True))
@@ -100,13 +126,74 @@ class RecordedService:
             F.when(known, F.col("error")).alias("error"),
         )
 
+    def search(self, searches: DataFrame) -> DataFrame:
+        search = self.replies.where(F.col("step") == "search")
+        recorded = latest(search, ["type_name", "query"], ["replied_at", "reply_id"], ["status", "error"])
+        known = recorded.withColumn("_known", F.lit(True))
+        answered = searches.join(known, ["type_name", "query"], "left").select(
+            "type_name", "query",
+            F.when(F.col("_known"), F.col("status")).otherwise(F.lit(200)).cast("int").alias("status"), "error",
+        )
+        found = answered.where("status = 200").join(self.hits.alias("h"), ["type_name", "query"]).select(
+            "type_name", "query", "status", "error", _hit_of("h").cast(HIT_TYPE).alias("hit")
+        )
+        return answered.withColumn("hit", F.lit(None).cast(HIT_TYPE)).unionByName(found)
+
+    def lookup(self, names: DataFrame) -> DataFrame:
+        last = latest(
+            self.lookups, ["type_name", "qualified_name"], ["looked_up_at", "lookup_id"],
+            ["status", "guid", "classifications", "error"],
+        ).withColumn("_known", F.lit(True))
+        return names.join(last, ["type_name", "qualified_name"], "left").select(
+            "type_name", "qualified_name",
+            F.when(F.col("_known"), F.col("status")).otherwise(F.lit(404)).cast("int").alias("status"),
+            "guid", F.col("classifications").cast(CLASSIFICATIONS_TYPE).alias("classifications"), "error",
+        )
+
+
+def answered(call: Callable[[], tuple]) -> tuple:
+    """(status, answer, error) of one call; a timeout or reset is an answer with an error."""
+    try:
+        status, answer = call()
+        return int(status), answer, None
+    except Exception as exc:
+        return None, None, str(exc)
+
+
+def post_tags(client_factory: Callable[[], object], tag: str):
+    """Post ``tag`` to each guid of a task that does not carry it yet.
+
+    A task that is tried again finds on the entity what the lost attempt posted,
+    so that guid gets no second post.
+    """
+
+    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+
+        def put(guid: str) -> tuple:
+            if tag in client.tags(guid):
+                return 200, "already associated"
+            return client.post_classification(guid, tag)
+
+        for pdf in batches:
+            rows = [(g, *answered(lambda g=g: put(g))) for g in pdf["guid"]]
+            yield pd.DataFrame(rows, columns=["guid", "status", "body", "error"]).astype({"status": "Int32"})
+
+    return post
+
 
 class LiveService:
     """A live metadata service reached by a caller-supplied client on the executors.
 
-    ``client_factory()`` returns an object with ``post_classification(guid,
-    tag) -> (status, body)``; it owns the URL, TLS and authentication. Guids
-    are spread over at most ``max_parallel`` tasks so the service is not
+    ``client_factory()`` returns an object that owns the URL, TLS and authentication:
+
+    - ``search(type_name, query) -> (status, hits)``, each hit a dict with guid, the name fields
+      attr_qualified_name, qualified_name and display_text, and classifications, a list of tag names
+    - ``lookup(type_name, qualified_name) -> (status, entity)``, a dict with guid and classifications, or None
+    - ``tags(guid) -> list of tag names``
+    - ``post_classification(guid, tag) -> (status, body)``
+
+    Calls are spread over at most ``max_parallel`` tasks so the service is not
     flooded. A failed call becomes a row with ``error`` set.
     """
 
@@ -116,21 +203,42 @@ class LiveService:
         self.tag = tag
 
     def post(self, guids: DataFrame) -> DataFrame:
-        factory, tag = self.client_factory, self.tag
+        return guids.repartition(self.max_parallel, "guid").mapInPandas(post_tags(self.client_factory, self.tag), REPLIES_SCHEMA)
 
-        def call(batches):
+    def search(self, searches: DataFrame) -> DataFrame:
+        factory = self.client_factory
+
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = factory()
+            for batch in batches:
+                for s in batch.to_pylist():
+                    status, hits, error = answered(lambda s=s: client.search(s["type_name"], s["query"]))
+                    base = {**s, "status": status, "error": error}
+                    rows = [{**base, "hit": None}]
+                    for rank, hit in enumerate(hits or [] if status == 200 else []):
+                        tags = [{"typeName": t} for t in hit.get("classifications") or []]
+                        rows.append({**base, "hit": {**hit, "hit_id": rank, "hit_rank": rank, "classifications": tags}})
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+
+        schema = to_arrow_schema(StructType.fromDDL(SEARCHED_SCHEMA))
+        return searches.select("type_name", "query").repartition(self.max_parallel).mapInArrow(call, SEARCHED_SCHEMA)
+
+    def lookup(self, names: DataFrame) -> DataFrame:
+        factory = self.client_factory
+
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client = factory()
-            for pdf in batches:
+            for batch in batches:
                 rows = []
-                for g in pdf["guid"]:
-                    try:
-                        status, body = client.post_classification(g, tag)
-                        rows.append((g, int(status), body, None))
-                    except Exception as exc:  # a timeout or reset is a reply with an error
-                        rows.append((g, None, None, str(exc)))
-                yield pd.DataFrame(rows, columns=["guid", "status", "body", "error"]).astype({"status": "Int32"})
-
-        return guids.repartition(self.max_parallel, "guid").mapInPandas(call, REPLIES_SCHEMA)
+                for n in batch.to_pylist():
+                    status, entity, error = answered(lambda n=n: client.lookup(n["type_name"], n["qualified_name"]))
+                    entity = entity or {}
+                    tags = [{"typeName": t} for t in entity.get("classifications") or []]
+                    rows.append({**n, "status": status, "guid": entity.get("guid"), "classifications": tags, "error": error})
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+        schema = to_arrow_schema(StructType.fromDDL(LOOKED_UP_SCHEMA))
+        return names.select("type_name", "qualified_name").repartition(self.max_parallel).mapInArrow(call, LOOKED_UP_SCHEMA)
 
 
 class TagLog:

@@ -261,6 +261,20 @@ def resume_database_scan(spark, root):
     return _database_scan(spark, root, settings, first.run_id).run().column_verdicts()
 
 
+def scan_nested_columns(spark, root):
+    """Verdicts for the strings inside array, map and struct columns."""
+    from veilscan.operators.nested import scan_nested_columns as scan
+
+    return scan(spark, scan_targets(spark, root), rules_in_force(spark, root))
+
+
+def decide_pii_columns(spark, root):
+    """Which string columns hold personal data in at least 5% of their values, from growing samples."""
+    from veilscan.plans.decide import decide_pii_columns as decide
+
+    return decide(spark, scan_targets(spark, root), rules_in_force(spark, root))
+
+
 def threshold_sweep(spark, root):
     return S.threshold_sweep(spark, scan_targets(spark, root), rules_in_force(spark, root))
 

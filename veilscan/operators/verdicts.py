@@ -49,14 +49,11 @@ def dominant_entity(votes: DataFrame) -> DataFrame:
     )
 
 
-def column_summary(labelled: DataFrame) -> DataFrame:
-    """Per column in one aggregation: sample size, errors and the dominant entity.
+def counts_summary(counts: DataFrame) -> DataFrame:
+    """Per column: sample size, errors and the dominant entity, from one count per (column, label, error).
 
-    Counts per (column, label) are aggregated first, so the second level sees
-    at most one row per label. ``min`` over struct(-n, label) picks the most
-    frequent label with ties to the smallest.
+    ``min`` over struct(-n, label) picks the most frequent label with ties to the smallest.
     """
-    counts = label_counts(labelled)
     is_hit = (F.col("label") != SAFE) & F.col("error").isNull()
     return counts.groupBy(*COLUMN_KEY).agg(
         F.sum("n").alias("n_sampled"),
@@ -66,13 +63,18 @@ def column_summary(labelled: DataFrame) -> DataFrame:
 
 
 def column_verdicts(columns: DataFrame, labelled: DataFrame) -> DataFrame:
-    """One verdict per chosen column.
+    """One verdict per chosen column, from its labelled values; see ``verdicts_of_counts``."""
+    return verdicts_of_counts(columns, label_counts(labelled))
+
+
+def verdicts_of_counts(columns: DataFrame, counts: DataFrame) -> DataFrame:
+    """One verdict per chosen column, from one count per (column, label, error).
 
     status is the first that applies of UNSUPPORTED (nested type), SKIPPED
     (empty sample), DETECTED (any hit), ERROR (any failed value) and CLEAN.
     One hit is enough; there is no minimum share.
     """
-    summary = column_summary(labelled)
+    summary = counts_summary(counts)
     j = columns.select(*COLUMN_KEY, "scannable").join(summary, COLUMN_KEY, "left")
     n_sampled = F.when(F.col("scannable"), F.coalesce("n_sampled", F.lit(0))).otherwise(0)
     n_errors = F.coalesce("n_errors", F.lit(0))

@@ -1,46 +1,78 @@
-"""ASCII word boundaries: the cheaper one-sided forms match exactly like the full one."""
+"""What each built-in rule finds in values written by hand; names, numbers and addresses are made up or public examples."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, ascii_boundaries
+from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries
 from veilscan.functions.rules import BUILTIN_RULES
-from veilscan import jobs
-
-
-def full_boundaries(pattern: str) -> str:
-    """Every ``\\b`` outside a class as the two-sided lookaround, no narrowing."""
-    return re.sub(r"(?<!\\)\\b", lambda _: ASCII_BOUNDARY.replace("\\", "\\\\"), pattern)
-
-
-# Made-up values that put letters, accents and digits right next to each match.
-EDGE_VALUES = [
-    "éjohn@example.com", "john@example.comé", "x4111111111111111", "4111 1111 1111 1111é",
-    "Mr Smith", "éMr Smith", "2024-01-05é", "é2024-01-05", "call 555-123-4567x", "555-123-4567",
-    "ip 10.0.0.1é", "10.0.0.1", "fe80:0:0:0:0:0:0:1", "afe80::1", "www.example.orgé", "GB82WEST12345698765432",
-    "aGB82WEST12345698765432", "123-45-6789", "1123-45-6789", "912-70-1234", "A12345678", "éA12345678",
-    "X1234567", "12345678é", "943 476 5919", "AB1234563", "1BoatSLRHtKNngkdXEeobR76b53LETtpyT", "_1Boat",
-    "Dr Émile", "Prof. Ann Lee", "a_b 2024-01-05_", "٣123-45-6789", "123-45-6789٣",
-]
-
-
-def test_builtin_rules_match_like_the_full_boundary(spark, small_dir):
-    cells = jobs.drop_blank(spark, small_dir).select("value")
-    edge = spark.createDataFrame([(v,) for v in EDGE_VALUES], "value string")
-    values = cells.unionByName(edge)
-    for rule in BUILTIN_RULES:
-        narrowed = ascii_boundaries(rule.pattern)
-        full = full_boundaries(rule.pattern)
-        differ = values.where(F.col("value").rlike(narrowed) != F.col("value").rlike(full))
-        assert differ.count() == 0, (rule.name, [r.value for r in differ.limit(3).collect()])
-
-
-def test_boundary_forms():
-    assert ascii_boundaries(r"\b\d{3}\b") == r"(?<![A-Za-z0-9_])\d{3}(?![A-Za-z0-9_])"
-    assert ascii_boundaries(r"\b[.a]x") == ASCII_BOUNDARY + "[.a]x"
-    assert ascii_boundaries(r"\b\d?x") == r"(?<![A-Za-z0-9_])\d?x"
-    assert ascii_boundaries(r"\b\d?.") == ASCII_BOUNDARY + r"\d?."
-    assert ascii_boundaries(r"[\b]") == r"[\b]"
+from veilscan.operators.detect import findings_expr
+
+# Values with the rules that fire on them and their scores.
+FOUND = {
+    "write to ann.lee+x@mail.example now": {"email_address": 1.0},
+    "éann@mail.example": {"email_address": 1.0},
+    "ann@mail": {},
+    "@mail.example": {},
+    "4111 1111 1111 1111": {"credit_card": 1.0},
+    "4111 1111 1111 1112": {},
+    "x4111 1111 1111 1111": {},
+    "3782 822463 10005": {"credit_card": 1.0},
+    "Dr. Ann Lee": {"person": 0.85},
+    "éMr Smith": {"person": 0.85},
+    "aMr Smith": {},
+    "Prof ann": {},
+    "on 2024-01-05T10:30Z": {"date_time": 0.6},
+    "5/1/2024é": {"date_time": 0.6},
+    "12024-01-05": {},
+    "(212) 555-0100": {"phone_number": 0.5},
+    "212.555.01001": {},
+    "+44 20 7946 0958": {"phone_number": 0.5},
+    "host 10.0.0.1.": {"ipv4": 0.6},
+    "256.1.1.1": {},
+    "fe80::1": {"ipv6": 0.6},
+    "FE80:0:0:0:0:0:0:1": {"ipv6": 0.6},
+    "12:30:45": {},
+    "see https://a.example/x?y": {"url": 0.5},
+    "awww.a.example": {},
+    "GB82 WEST 1234 5698 7654 32": {"iban_code": 1.0},
+    "GB83 WEST 1234 5698 7654 32": {},
+    "123-45-6789": {"us_ssn": 0.5},
+    "000-45-6789": {},
+    "666-45-6789": {},
+    "123-00-6789": {},
+    "123-45-0000": {},
+    "1123-45-6789": {},
+    "912-70-1234": {"us_itin": 0.5},
+    "912-66-1234": {},
+    "Passport C12345678": {"us_passport": 0.4, "us_driver_license": 0.05},
+    "driving licence D123456": {"us_driver_license": 0.4},
+    "drivers D123456": {"us_driver_license": 0.05},
+    "account 12345678": {"us_bank_number": 0.4},
+    "12345678_": {},
+    "NHS 9434765919": {"uk_nhs": 0.65, "us_bank_number": 0.05},
+    "NHS 9434765918": {"us_bank_number": 0.05},
+    "AB1234563": {"medical_license": 0.6},
+    "AB1234564": {},
+    "1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNa": {"crypto": 1.0},
+    "1A1zP1eP5QGefi2DMPTfTL5SLmv7DivfNb": {},
+}
+
+
+def test_rules_on_values_written_by_hand(spark):
+    values = spark.createDataFrame([(v,) for v in FOUND], "value string")
+    found = values.select("value", findings_expr(BUILTIN_RULES, values.value).alias("f")).collect()
+    assert {r.value: {f.rule: float(f.score) for f in r.f} for r in found} == FOUND
+    assert {rule for rules in FOUND.values() for rule in rules} == {r.name for r in BUILTIN_RULES}
+
+
+def test_findings_are_ordered(spark):
+    """By score from high to low, then by entity, then by rule."""
+    value = "AB1234563 10.0.0.1 fe80::1 ann@mail.example 123-45-6789 www.a.example 4111 1111 1111 1111"
+    row = spark.createDataFrame([(value,)], "value string").select(findings_expr(BUILTIN_RULES, F.col("value")).alias("f")).first()
+    assert [f.rule for f in row.f] == ["credit_card", "email_address", "ipv4", "ipv6", "medical_license", "url", "us_ssn"]
+
+
+def test_user_boundaries_are_ascii():
+    assert plain_boundaries(r"\b\d{3}\b") == ASCII_BOUNDARY + r"\d{3}" + ASCII_BOUNDARY
+    assert plain_boundaries(r"[\b]\\b") == r"[\b]\\b"

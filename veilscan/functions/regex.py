@@ -1,4 +1,8 @@
-"""Regex helpers shared by the built-in and user rules."""
+"""Word boundaries in the ASCII sense, for built-in and user rules.
+
+Java decides ``\\b`` with Unicode letters, so ``é`` counts as a word character there but not in
+``\\w``. Rules are meant with ASCII words.
+"""
 
 from __future__ import annotations
 
@@ -7,148 +11,9 @@ import re
 # A word character in the ASCII sense, as \w without Unicode classes.
 _WORD = "[A-Za-z0-9_]"
 ASCII_BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
-# The same boundary when the next (or previous) character is known to be a word character.
+# Cheaper forms of the same boundary for a place that a word character follows (or ends).
 WORD_START = f"(?<!{_WORD})"
 WORD_END = f"(?!{_WORD})"
-_WORD_CHARS = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_")
-
-
-def _class_end(p: str, i: int) -> int:
-    """Index just past the character class opening at ``p[i] == '['``."""
-    j = i + 1
-    if j < len(p) and p[j] == "^":
-        j += 1
-    if j < len(p) and p[j] == "]":
-        j += 1
-    depth = 1
-    while j < len(p) and depth:
-        if p[j] == "\\":
-            j += 2
-            continue
-        if p[j] == "[":
-            depth += 1
-        elif p[j] == "]":
-            depth -= 1
-        j += 1
-    return j
-
-
-def _class_is_word(body: str) -> bool:
-    """True for a class body of plain word characters, word ranges and ``\\d``."""
-    if not body or body.startswith("^"):
-        return False
-    k = 0
-    while k < len(body):
-        if body[k] == "\\":
-            if body[k + 1 : k + 2] != "d":
-                return False
-            k += 2
-        elif k + 2 < len(body) and body[k + 1] == "-":
-            lo, hi = body[k], body[k + 2]
-            if not (lo.isascii() and hi.isascii() and lo.isalnum() and hi.isalnum()
-                    and (lo.isdigit() == hi.isdigit()) and (lo.isupper() == hi.isupper())):
-                return False
-            k += 3
-        elif body[k] in _WORD_CHARS:
-            k += 1
-        else:
-            return False
-    return True
-
-
-def _group_end(p: str, i: int) -> int:
-    """Index of the ``)`` closing the group opening at ``p[i] == '('``."""
-    depth = 0
-    j = i
-    while j < len(p):
-        c = p[j]
-        if c == "\\":
-            j += 2
-            continue
-        if c == "[":
-            j = _class_end(p, j)
-            continue
-        if c == "(":
-            depth += 1
-        elif c == ")":
-            depth -= 1
-            if depth == 0:
-                return j
-        j += 1
-    return -1
-
-
-def _alternatives(body: str) -> list[str]:
-    out, depth, start, j = [], 0, 0, 0
-    while j < len(body):
-        c = body[j]
-        if c == "\\":
-            j += 2
-            continue
-        if c == "[":
-            j = _class_end(body, j)
-            continue
-        if c == "(":
-            depth += 1
-        elif c == ")":
-            depth -= 1
-        elif c == "|" and depth == 0:
-            out.append(body[start:j])
-            start = j + 1
-        j += 1
-    out.append(body[start:])
-    return out
-
-
-def _optional_after(p: str, j: int) -> bool:
-    """True when the atom ending before ``j`` carries a quantifier that allows zero."""
-    if j >= len(p):
-        return False
-    if p[j] in "?*":
-        return True
-    if p[j] == "{":
-        return p[j + 1 : j + 2] == "0"
-    return False
-
-
-def _starts_with_word(p: str) -> bool:
-    """True when every match of ``p`` must begin with an ASCII word character."""
-    while p.startswith("(?") and len(p) > 2 and p[2].isalpha() and ")" in p:
-        flags_end = p.index(")")
-        if not p[2:flags_end].replace("-", "").isalpha():
-            break
-        p = p[flags_end + 1 :]
-    if not p:
-        return False
-    c = p[0]
-    if c == "\\":
-        atom_word, end = p[1:2] in ("d", "w"), 2
-    elif c == "[":
-        end = _class_end(p, 0)
-        atom_word = _class_is_word(p[1 : end - 1])
-    elif c == "(":
-        close = _group_end(p, 0)
-        if close < 0:
-            return False
-        inner = p[1:close]
-        if inner.startswith("?:"):
-            inner = inner[2:]
-        elif inner.startswith("?"):
-            return False
-        atom_word, end = all(_starts_with_word(a) for a in _alternatives(inner)), close + 1
-    else:
-        atom_word, end = c in _WORD_CHARS, 1
-    if not atom_word:
-        return False
-    if not _optional_after(p, end):
-        return True
-    # An optional word atom: whatever follows must start with a word character too.
-    rest = p[end:]
-    rest = rest[rest.index("}") + 1 :] if rest.startswith("{") else rest[1:]
-    if rest.startswith("?") or rest.startswith("+"):
-        rest = rest[1:]
-    return _starts_with_word(rest)
-
 
 _TOKEN = re.compile(r"\\Q.*?(?:\\E|\Z)|\[(?:\\.|[^\]\\])*\]|\\.", re.DOTALL)
 
@@ -158,71 +23,6 @@ def plain_boundaries(pattern: str) -> str:
     return _TOKEN.sub(lambda m: ASCII_BOUNDARY if m[0] == r"\b" else m[0], pattern)
 
 
-def ascii_boundaries(pattern: str) -> str:
-    r"""Rewrite each ``\b`` outside a character class to an ASCII word boundary.
-
-    Java 17 decides ``\b`` with Unicode letters, so ``é`` counts as a word
-    character there but not in ``\w``. Rules are meant with ASCII boundaries.
-    Where the next token must be a word character, the boundary only needs
-    the previous character not to be one (and likewise after a word token);
-    those one-sided forms are several times cheaper than the full lookaround.
-    """
-    out: list[str] = []
-    depth = 0
-    i = 0
-    n = len(pattern)
-    last_word = False  # the last atom written must match a word character
-    while i < n:
-        c = pattern[i]
-        if c == "\\" and i + 1 < n:
-            nxt = pattern[i + 1]
-            if nxt == "Q":
-                end = pattern.find("\\E", i + 2)
-                end = n if end < 0 else end + 2
-                out.append(pattern[i:end])
-                i = end
-                last_word = False
-                continue
-            if nxt == "b" and depth == 0:
-                rest = pattern[i + 2 :]
-                if _starts_with_word(rest):
-                    out.append(WORD_START)
-                elif last_word:
-                    out.append(WORD_END)
-                else:
-                    out.append(ASCII_BOUNDARY)
-                i += 2
-                continue
-            out.append(pattern[i : i + 2])
-            last_word = nxt in ("d", "w") and depth == 0 and not _optional_after(pattern, i + 2)
-            i += 2
-            continue
-        if c == "[" and depth == 0:
-            end = _class_end(pattern, i)
-            out.append(pattern[i:end])
-            last_word = _class_is_word(pattern[i + 1 : end - 1]) and not _optional_after(pattern, end)
-            i = end
-            continue
-        if c == "[":
-            depth += 1
-        elif c == "]" and depth:
-            depth -= 1
-        if c in "{":
-            close = pattern.find("}", i)
-            if close > 0:
-                out.append(pattern[i : close + 1])
-                i = close + 1
-                continue
-        if c in "+":
-            out.append(c)
-            i += 1
-            continue
-        last_word = c in _WORD_CHARS and depth == 0 and not _optional_after(pattern, i + 1)
-        out.append(c)
-        i += 1
-    return "".join(out)
-
-
-def whole_word_cue(words: list[str]) -> str:
-    """Case-insensitive pattern for any of ``words`` as a whole word."""
-    return ascii_boundaries("(?i)\\b(?:" + "|".join(words) + ")\\b")
+def words(pattern: str) -> str:
+    r"""Write out ``\<``, where a word starts, and ``\>``, where one ends."""
+    return pattern.replace(r"\<", WORD_START).replace(r"\>", WORD_END)

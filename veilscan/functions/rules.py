@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ascii_boundaries, plain_boundaries, whole_word_cue
+from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries, words
 
 SCORE_TYPE = "decimal(5,4)"
 DEFAULT_THRESHOLD = Decimal("0.4")
@@ -29,8 +29,7 @@ class Rule:
     ``pattern`` is a Java regular expression, unanchored; ``check`` names a
     validator of ``veilscan.functions.checks``; ``cue`` lists words that add
     ``CUE_BONUS`` when one of them stands in the value as a whole word;
-    ``guard`` is a literal that must occur in the value for the rule to run;
-    ``as_written`` marks a user's own regex, in which only ``\\b`` is replaced.
+    ``guard`` is a literal that must occur in the value for the rule to run.
     """
 
     name: str
@@ -40,50 +39,45 @@ class Rule:
     check: str | None = None
     cue: tuple[str, ...] = ()
     guard: tuple[str, ...] = ()
-    as_written: bool = False
-
-    @property
-    def java_pattern(self) -> str:
-        return plain_boundaries(self.pattern) if self.as_written else ascii_boundaries(self.pattern)
 
     @property
     def cue_pattern(self) -> str | None:
-        return whole_word_cue(list(self.cue)) if self.cue else None
+        return words(r"(?i)\<(?:" + "|".join(self.cue) + r")\>") if self.cue else None
 
 
 # Built-in rules: name, entity, score, Java pattern, check, cue words, literal guard.
 BUILTIN_RULES: tuple[Rule, ...] = (
     Rule("email_address", "EMAIL_ADDRESS", Decimal("1.0"),
-         r"\b[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", guard=("@",)),
+         ASCII_BOUNDARY + r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", guard=("@",)),
     Rule("credit_card", "CREDIT_CARD", Decimal("1.0"),
-         r"\b[2-6]\d{3}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})\b", check="luhn"),
+         words(r"\<[2-6]\d{3}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})\>"), check="luhn"),
     Rule("person", "PERSON", Decimal("0.85"),
-         r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?"),
+         words(r"\<(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?")),
     Rule("date_time", "DATE_TIME", Decimal("0.6"),
-         r"\b\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2})?Z?)?\b|\b\d{1,2}/\d{1,2}/\d{4}\b"),
+         words(r"\<\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2})?Z?)?\>|\<\d{1,2}/\d{1,2}/\d{4}\>")),
     Rule("phone_number", "PHONE_NUMBER", Decimal("0.5"),
-         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}\b|\+[1-9](?:[ -]?\d){7,14}\b"),
+         words(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\<\d{3}[ .-])\d{3}[ .-]\d{4}\>|\+[1-9](?:[ -]?\d){7,14}\>")),
     Rule("ipv4", "IP_ADDRESS", Decimal("0.6"),
-         r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b", guard=(".",)),
+         words(r"\<(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\>"), guard=(".",)),
     Rule("ipv6", "IP_ADDRESS", Decimal("0.6"),
-         r"(?i)\b(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})\b",
+         words(r"(?i)\<(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?:[0-9a-f]{1,4}:){1,6}(?::[0-9a-f]{1,4}){1,6})\>"),
          guard=(":",)),
-    Rule("url", "URL", Decimal("0.5"), r"""\b(?:https?://|www\.)[^\s"<>]+""",
+    Rule("url", "URL", Decimal("0.5"), words(r"""\<(?:https?://|www\.)[^\s"<>]+"""),
          guard=("http://", "https://", "www.")),
     Rule("iban_code", "IBAN_CODE", Decimal("1.0"),
-         r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", check="mod97"),
-    Rule("us_ssn", "US_SSN", Decimal("0.5"), r"\b\d{3}-\d{2}-\d{4}\b", check="ssn", guard=("-",)),
+         words(r"\<[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\>"), check="mod97"),
+    Rule("us_ssn", "US_SSN", Decimal("0.5"), words(r"\<\d{3}-\d{2}-\d{4}\>"), check="ssn", guard=("-",)),
     Rule("us_itin", "US_ITIN", Decimal("0.5"),
-         r"\b9\d{2}-(?:5\d|6[0-5]|7\d|8[0-8]|9[0-24-9])-\d{4}\b", guard=("-",)),
-    Rule("us_passport", "US_PASSPORT", Decimal("0.05"), r"\b[A-Z0-9]\d{8}\b", cue=("passport",)),
-    Rule("us_driver_license", "US_DRIVER_LICENSE", Decimal("0.05"), r"\b[A-Z]\d{6,12}\b",
+         words(r"\<9\d{2}-(?:5\d|6[0-5]|7\d|8[0-8]|9[0-24-9])-\d{4}\>"), guard=("-",)),
+    Rule("us_passport", "US_PASSPORT", Decimal("0.05"), words(r"\<[A-Z0-9]\d{8}\>"), cue=("passport",)),
+    Rule("us_driver_license", "US_DRIVER_LICENSE", Decimal("0.05"), words(r"\<[A-Z]\d{6,12}\>"),
          cue=("driver", "driving")),
-    Rule("us_bank_number", "US_BANK_NUMBER", Decimal("0.05"), r"\b\d{8,17}\b",
+    Rule("us_bank_number", "US_BANK_NUMBER", Decimal("0.05"), words(r"\<\d{8,17}\>"),
          cue=("bank", "account")),
-    Rule("uk_nhs", "UK_NHS", Decimal("0.3"), r"\b\d{3}[ -]?\d{3}[ -]?\d{4}\b", check="mod11",
+    Rule("uk_nhs", "UK_NHS", Decimal("0.3"), words(r"\<\d{3}[ -]?\d{3}[ -]?\d{4}\>"), check="mod11",
          cue=("nhs",)),
-    Rule("medical_license", "MEDICAL_LICENSE", Decimal("0.6"), r"\b[A-Z]{2}\d{7}\b", check="dea"),
-    Rule("crypto", "CRYPTO", Decimal("1.0"), r"\b[13][1-9A-HJ-NP-Za-km-z]{25,33}\b", check="base58"),
+    Rule("medical_license", "MEDICAL_LICENSE", Decimal("0.6"), words(r"\<[A-Z]{2}\d{7}\>"), check="dea"),
+    Rule("crypto", "CRYPTO", Decimal("1.0"), words(r"\<[13][1-9A-HJ-NP-Za-km-z]{25,33}\>"), check="base58"),
 )
 
 # Built-in rules grouped by the detector that owns them.
@@ -161,5 +155,5 @@ def user_rules(rules: DataFrame) -> tuple[Rule, ...]:
     checked = validate_rules(rules).where("used").select("rule_id")
     used = rules.join(checked, "rule_id").orderBy("rule_id").collect()
     return tuple(
-        Rule(r.name, r.entity, Decimal(r.score), r.regex, as_written=True) for r in used
+        Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex)) for r in used
     )

@@ -24,7 +24,7 @@ FINDING_ROW_COLUMNS = [*CELL_KEY, "entity", "rule", "score"]
 
 def rule_fires(rule: Rule, value: Column) -> Column:
     """True when at least one match of the rule passes its check."""
-    pattern = rule.java_pattern
+    pattern = rule.pattern
     matched = value.rlike(pattern)
     if rule.check is not None:
         check = CHECKS[rule.check]

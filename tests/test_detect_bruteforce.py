@@ -76,3 +76,19 @@ def test_dictionary_matches_python(spark, odd_dir):
                               round(float(DICTIONARY_SCORE), 4)))
     got = spark_findings(jobs.detect_place_group(spark, odd_dir))
     assert got == want, (sorted(want - got)[:5], sorted(got - want)[:5])
+
+
+def test_only_runs_that_may_be_terms_are_built(spark):
+    from veilscan.operators.dictionary import candidate_terms, detect_terms
+
+    # Made-up terms and texts.
+    terms = spark.createDataFrame([("new north port", "LOCATION"), ("ann", "PERSON"), (None, "PERSON")], "term string, entity string")
+    texts = ["we like new north port and new things", "nothing to see here " * 500, "ANN", "new", ""]
+    cells = spark.createDataFrame([("d", "t", "c", i, t) for i, t in enumerate(texts)], "db string, table_name string, column_name string, row_key long, value string")
+    runs = {(r.row_key, r.term) for r in candidate_terms(cells, terms).collect()}
+    assert runs == {
+        (0, "new"), (0, "new north"), (0, "new north port"), (0, "new things"), (2, "ann"), (3, "new"),
+    }
+    found = detect_terms(cells, terms).collect()
+    assert {(r.row_key, r.entity, r.rule) for r in found} == {(0, "LOCATION", "location_dict"), (2, "PERSON", "person_dict")}
+    assert detect_terms(cells, terms.limit(0)).count() == 0

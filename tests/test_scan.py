@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from veilscan.functions.rules import BUILTIN_RULES
 from veilscan.operators.cells import to_cells
-from veilscan.operators.sampling import sample_columns
+from veilscan.operators.sampling import first_cells, in_reach, sample_columns, sample_unkeyed
 from veilscan.plans.scan import DatabaseScan
 from veilscan.plans.settings import ScanSettings, parse_settings
 from veilscan.sources.tables import ScanTable
@@ -122,3 +122,29 @@ def test_tables_come_from_the_catalog(spark, small_dir):
 
     assert [t.name for t in jobs.database_tables(spark, small_dir)] == ["contacts", "payments", "tickets"]
     assert jobs.database_tables(spark, small_dir, "no such database") == []
+
+
+def test_samples_read_only_the_rows_in_reach(spark, tmp_path):
+    """Keys in mixed order; one column is full, one sparse, one holds its values only in the last rows."""
+    rows = spark.range(5000).select(
+        (F.pmod(F.col("id") * 37, F.lit(5000)) - 100).alias("k"), F.concat(F.lit("v"), F.col("id") % 7).alias("full"),
+    ).selectExpr("*", "IF(k % 50 = 0, full, '') AS sparse", "IF(k > 4800, full, NULL) AS late")
+    rows.unionByName(spark.sql("SELECT CAST(NULL AS LONG) k, 'x' full, 'x' sparse, 'x' late")).write.parquet(f"{tmp_path}/t")
+    table = ScanTable("d", "t", spark.read.parquet(f"{tmp_path}/t"))
+    parts = in_reach(table, 5)
+    assert [names for _, names in parts] == [["full"], ["sparse"], ["late"]]
+    assert "PushedFilters: [IsNotNull(k), LessThanOrEqual(k" in parts[0][0].frame._jdf.queryExecution().executedPlan().toString()
+    for n in (5, 150):
+        got = sample_columns(first_cells(spark, [table], n), n)
+        assert sorted(map(str, got.collect())) == sorted(map(str, sample_columns(to_cells(spark, [table]), n).collect()))
+
+
+def test_unkeyed_samples_stop_early(spark):
+    tables = made_up_tables(spark)
+    sample = sample_unkeyed(spark, tables, 2)
+    counts = {r.column_name: r["count"] for r in sample.groupBy("column_name").count().collect()}
+    assert counts == {"email": 2, "note": 2, "card": 2}
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "LocalLimit 2" in plan and "Window" not in plan
+    verdicts = verdicts_by_column(DatabaseScan(spark, tables, None, ScanSettings(keyed=False)).run().column_verdicts())
+    assert verdicts["card"] == ("DETECTED", "CREDIT_CARD", 2, 3)

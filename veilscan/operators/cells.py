@@ -15,6 +15,8 @@ CELL_KEY = ["db", "table_name", "column_name", "row_key"]
 COLUMN_KEY = ["db", "table_name", "column_name"]
 CELLS_SCHEMA = "db string, table_name string, column_name string, row_key bigint, value string"
 MIN_LENGTH = 2
+#: The size at which Parquet writers usually close a row group.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def table_cells(table: ScanTable, columns: Sequence[str] | None = None) -> DataFrame | None:
@@ -61,10 +63,13 @@ def to_cells(spark: SparkSession, tables: Sequence[ScanTable]) -> DataFrame:
 
     Nested columns give no cells; repeated rows give repeated cells.
     """
-    parts = [c for c in (table_cells(t) for t in tables) if c is not None]
-    if not parts:
-        return spark.createDataFrame([], CELLS_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+    return union_cells(spark, [table_cells(t) for t in tables])
+
+
+def union_cells(spark: SparkSession, parts: Sequence[DataFrame | None]) -> DataFrame:
+    """All cells of ``parts``, of which those without string columns are None."""
+    found = [p for p in parts if p is not None]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], CELLS_SCHEMA)
 
 
 def drop_blank(cells: DataFrame) -> DataFrame:
@@ -72,6 +77,19 @@ def drop_blank(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("value").isNotNull() & (F.col("value") != ""))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a small table over all cores, before work that costs far more than moving them.
+
+    A file is read by as many tasks as it has row groups, so a table of few groups would leave most cores
+    idle. Tables with a usual row group or more for each core, and streams, stay as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores) if size < cores * ROW_GROUP_BYTES else df
+
+
 def scan_value(value: str = "value") -> F.Column:
     """The value when it has at least two characters, else null (never analysed)."""
     return F.when(F.length(value) >= MIN_LENGTH, F.col(value))

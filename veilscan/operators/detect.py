@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from veilscan.functions.checks import CHECKS
 from veilscan.functions.rules import CUE_BONUS, SCORE_TYPE, Rule
-from veilscan.operators.cells import CELL_KEY, drop_blank, scan_value
+from veilscan.operators.cells import CELL_KEY, drop_blank, scan_value, spread
 
 FINDING_TYPE = f"struct<entity:string,rule:string,score:{SCORE_TYPE}>"
 FINDINGS_TYPE = f"array<{FINDING_TYPE}>"
@@ -97,7 +97,7 @@ def analyze(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Returns the cells' key and value with ``findings`` and ``error`` (null: a
     native expression does not fail per value).
     """
-    nonblank = drop_blank(cells)
+    nonblank = spread(drop_blank(cells))
     return nonblank.select(
         *CELL_KEY,
         "value",
@@ -121,5 +121,5 @@ def detect(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     the value, are then exploded and de-duplicated.
     """
     # Exploding the expression itself, not a column, keeps detection from running in a filter too.
-    found = drop_blank(cells).select(*CELL_KEY, F.explode(findings_expr(rules, scan_value())).alias("f"))
+    found = spread(drop_blank(cells)).select(*CELL_KEY, F.explode(findings_expr(rules, scan_value())).alias("f"))
     return found.select(*CELL_KEY, "f.entity", "f.rule", "f.score").distinct()

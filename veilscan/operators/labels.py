@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import DEFAULT_IGNORED, DEFAULT_THRESHOLD, SCORE_TYPE, Rule
-from veilscan.operators.cells import CELL_KEY, drop_blank, scan_value
+from veilscan.operators.cells import CELL_KEY, drop_blank, scan_value, spread
 from veilscan.operators.detect import findings_expr
 
 SAFE = "SAFE"
@@ -114,7 +114,7 @@ def classify_values(
 ) -> DataFrame:
     """Every non-blank cell with its ``label`` and ``error`` (null)."""
     return evaluated_once(
-        drop_blank(cells), *CELL_KEY, "value",
+        spread(drop_blank(cells)), *CELL_KEY, "value",
         label=classify_expr(rules, "value", min_score, ignored, mode),
         error=F.lit(None).cast("string"),
     )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilscan.functions.rules import Rule
-from veilscan.operators.cells import COLUMN_KEY, drop_blank
+from veilscan.operators.cells import COLUMN_KEY, union_cells
 from veilscan.operators.labels import classify_values
 from veilscan.operators.verdicts import column_verdicts
 from veilscan.sources.tables import NESTED_TYPES, ScanTable, quote
@@ -84,10 +83,7 @@ def scan_nested_columns(spark: SparkSession, tables: Sequence[ScanTable], rules:
     """
     paths = [(t.db, t.name, path, True) for t in tables for path, _ in nested_leaves(t)]
     columns = spark.createDataFrame(paths, "db string, table_name string, column_name string, scannable boolean")
-    cells = [c for c in map(nested_cells, tables) if c is not None]
-    if not cells:
-        cells = [spark.createDataFrame([], "db string, table_name string, column_name string, row_key bigint, value string")]
-    labelled = classify_values(drop_blank(reduce(DataFrame.unionByName, cells)), rules)
+    labelled = classify_values(union_cells(spark, [nested_cells(t) for t in tables]), rules)
     return column_verdicts(columns, labelled).select(
         *COLUMN_KEY[:2], F.col("column_name").alias("path"), "status", "entity", "n_hits", F.col("n_sampled").alias("n_values")
     )

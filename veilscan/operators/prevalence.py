@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import Rule
-from veilscan.operators.cells import COLUMN_KEY, drop_blank
+from veilscan.operators.cells import COLUMN_KEY, drop_blank, spread
 from veilscan.operators.labels import classify_expr
 
 SAMPLE_PER_COLUMN = 20000
@@ -23,7 +23,7 @@ def label_shares(labelled: DataFrame) -> DataFrame:
 
 def entity_prevalence(cells: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Share of each label over every non-blank value, each occurrence counted."""
-    labelled = drop_blank(cells).select(*COLUMN_KEY, classify_expr(rules).alias("label"))
+    labelled = spread(drop_blank(cells)).select(*COLUMN_KEY, classify_expr(rules).alias("label"))
     return label_shares(labelled)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import Rule
+from veilscan.operators.cells import spread
 from veilscan.operators.labels import SAFE, classify_expr, evaluated_once
 
 
@@ -26,7 +27,7 @@ def utc_day(ts: Column) -> Column:
 def body_labels(tickets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(ticket_id, contact_id, opened_at, day, label) per stored ticket row; null bodies are SAFE."""
     return evaluated_once(
-        tickets, "ticket_id", "contact_id", "opened_at",
+        spread(tickets.select("ticket_id", "contact_id", "opened_at", "body")), "ticket_id", "contact_id", "opened_at",
         day=utc_day(F.col("opened_at")), label=classify_expr(rules, "body"),
     )
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 from math import log
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import Rule
-from veilscan.operators.cells import COLUMN_KEY, drop_blank, table_cells
+from veilscan.operators.cells import COLUMN_KEY, table_cells, union_cells
 from veilscan.operators.labels import SAFE, classify_values
 from veilscan.sources.tables import ScanTable, string_column_rows
 
@@ -75,7 +74,7 @@ def decide_pii_columns(
                     drawn = t.frame.withColumn("_draw", F.rand(seed)).where(f"_draw >= {low!r} AND _draw < {high!r}").drop("_draw")
                     parts.append(table_cells(replace(t, frame=drawn), names))
             if parts:
-                labelled = classify_values(drop_blank(reduce(DataFrame.unionByName, parts)), rules)
+                labelled = classify_values(union_cells(spark, parts), rules)
                 counts = labelled.groupBy(*COLUMN_KEY).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") != SAFE).alias("hits"))
                 for r in counts.collect():
                     key = (r.db, r.table_name, r.column_name)

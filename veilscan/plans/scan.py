@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import BUILTIN_RULES, SCORE_TYPE, Rule, user_rules, validate_rules
-from veilscan.operators.cells import COLUMN_KEY, drop_blank, to_cells
+from veilscan.operators.cells import COLUMN_KEY, drop_blank, spread, to_cells
 from veilscan.operators.detect import findings_expr
 from veilscan.operators.labels import classify_expr, evaluated_once, label_expr
-from veilscan.operators.sampling import sample_columns, sample_unkeyed
+from veilscan.operators.sampling import first_cells, sample_columns, sample_unkeyed
 from veilscan.operators.verdicts import (
     COLUMN_VERDICT_COLUMNS,
     column_verdicts,
@@ -59,13 +59,12 @@ def labelled_sample(
     settings: ScanSettings,
 ) -> DataFrame:
     """The sample of every scannable column, each value with its label and error."""
-    cells = to_cells(spark, tables)
     if settings.sample_rows is None:
-        sample = drop_blank(cells)
+        sample = spread(drop_blank(to_cells(spark, tables)))
     elif settings.keyed:
-        sample = sample_columns(cells, settings.sample_rows)
+        sample = sample_columns(first_cells(spark, tables, settings.sample_rows), settings.sample_rows)
     else:
-        sample = sample_unkeyed(cells, settings.sample_rows)
+        sample = sample_unkeyed(spark, tables, settings.sample_rows)
     # The sample is small, so adaptive execution would leave its labelling to one task.
     if settings.sample_rows is not None:
         sample = sample.repartition(spark.sparkContext.defaultParallelism)
@@ -226,8 +225,7 @@ def threshold_sweep(
     Findings are computed once per sampled value; each threshold then only
     filters the array, and all thresholds share one aggregation.
     """
-    cells = to_cells(spark, tables)
-    sample = sample_columns(cells, settings.sample_rows)
+    sample = sample_columns(first_cells(spark, tables, settings.sample_rows), settings.sample_rows)
     with_findings = sample.select(
         *COLUMN_KEY, findings_expr(rules, F.when(F.length("value") >= 2, F.col("value"))).alias("f")
     )

@@ -9,6 +9,8 @@ tables sit in the same folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from veilscan.sources import tables as T
 
 SCAN_DB = "crm"
 SCAN_TABLES = ("contacts", "tickets", "payments")
+#: Customers last updated before this time are past their retention time.
+RETENTION_START = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -503,6 +507,25 @@ def pii_inventory(spark, root):
     return inventory(full_scan_database(spark, root))
 
 
+# --- changed copies of the tables ---------------------------------------------
+
+def mask_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the scanned tables with each personal datum replaced by its type; returns the new cells."""
+    from veilscan.plans.copies import mask_tables
+    from veilscan.session import job_path, new_run_id
+
+    return mask_tables(scan_targets(spark, root), rules_in_force(spark, root), job_path(spark, "mask", new_run_id()))
+
+
+def erase_expired_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the scanned tables without the customers whose record was not updated since June 2026."""
+    from veilscan.plans.copies import erase_people
+    from veilscan.session import job_path, new_run_id
+
+    path = job_path(spark, "erase", new_run_id())
+    return erase_people(scan_targets(spark, root), table(spark, root, "contacts"), RETENTION_START, path)
+
+
 # --- reports -----------------------------------------------------------------
 
 def write_scan_report(spark, root):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+from pyspark.sql.types import IntegralType
 
 from veilscan.sources.tables import NESTED_TYPES, ScanTable, is_string_type, quote
 
@@ -19,6 +19,13 @@ MIN_LENGTH = 2
 ROW_GROUP_BYTES = 128 << 20
 
 
+def row_key(df: DataFrame, key_column: str) -> Column:
+    """A row's key as a number. A key that is no whole number is replaced by its hash, which keeps rows apart and samples repeatable."""
+    key = F.col(quote(key_column))
+    whole = isinstance(df.select(key).schema[0].dataType, IntegralType)
+    return key.cast("bigint") if whole else F.when(key.isNotNull(), F.xxhash64(key))
+
+
 def table_cells(table: ScanTable, columns: Sequence[str] | None = None) -> DataFrame | None:
     """Unpivot one table's scannable string columns into cells.
 
@@ -38,10 +45,7 @@ def table_cells(table: ScanTable, columns: Sequence[str] | None = None) -> DataF
         names = [n for n in names if n in wanted]
     if not names:
         return None
-    key = F.col(quote(table.key_column))
-    whole = isinstance(df.select(key).schema[0].dataType, (ByteType, ShortType, IntegerType, LongType))
-    # Any other key is replaced by its hash: rows stay apart and samples repeatable.
-    key = key.cast("bigint") if whole else F.when(key.isNotNull(), F.xxhash64(key))
+    key = row_key(df, table.key_column)
     slots = [f"c{i}" for i in range(len(names))]
     wide = df.select(key.alias("row_key"), *[F.col(quote(n)).alias(s) for n, s in zip(names, slots)])
     long = wide.unpivot(["row_key"], slots, "slot", "value")
@@ -90,7 +94,7 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if size < cores * ROW_GROUP_BYTES else df
 
 
-def scan_value(value: str = "value") -> F.Column:
+def scan_value(value: str = "value") -> Column:
     """The value when it has at least two characters, else null (never analysed)."""
     return F.when(F.length(value) >= MIN_LENGTH, F.col(value))
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilscan.functions.checks import CHECKS
 from veilscan.functions.rules import DEFAULT_IGNORED, DEFAULT_THRESHOLD, Rule
-from veilscan.operators.cells import CELL_KEY, row_key, scan_value, spread
+from veilscan.operators.cells import CELL_KEY, MIN_LENGTH, row_key, spread
 from veilscan.operators.detect import rule_fires, rule_score
 from veilscan.sources.tables import NESTED_TYPES, ScanTable, is_string_type, quote
 
-MASKED = "masked string, n_masked int"
-
 
 def matches_of(value: Column, pattern: str) -> tuple[Column, Column]:
     """The texts a pattern matches, left to right, and the texts before, between and after them."""
@@ -43,32 +41,36 @@ def _rule_matches(rule: Rule, value: Column, least: Decimal) -> Column:
 def _replace_stretches():
     """A function that puts the entity of each stretch of overlapping matches in its place."""
 
-    @F.pandas_udf(MASKED)
-    def replace(values: pd.Series, rules: pd.Series) -> pd.DataFrame:
-        out = []
-        for value, found in zip(values, rules, strict=True):
-            spans = []
-            for rule in found if value is not None else ():
-                gaps, end = list(rule["gaps"]), 0
-                if len(gaps) == len(rule["sizes"]):  # nothing stands before an empty match at the start
-                    gaps.insert(0, 0)
-                for gap, size, passed in zip(gaps, rule["sizes"], rule["passed"], strict=False):
-                    start, end = end + gap, end + gap + size
-                    if size and passed:
-                        spans.append((start, end, -rule["score"], rule["entity"]))
-            stretches = []
-            for start, end, *best in sorted(spans):
-                if stretches and start < stretches[-1][1]:
-                    last = stretches[-1]
-                    last[1:] = max(last[1], end), min(last[2], best)
-                else:
-                    stretches.append([start, end, best])
-            parts, at = [], 0
-            for start, end, (_, entity) in stretches:
-                parts += [value[at:start], f"<{entity}>"]
-                at = end
-            out.append((value and "".join([*parts, value[at:]]), len(stretches)))
-        return pd.DataFrame(out, columns=["masked", "n_masked"])
+    def new_value(value: str | None, found: Sequence[dict]) -> tuple[str | None, int]:
+        spans = []
+        for rule in found:
+            gaps, end = list(rule["gaps"]), 0
+            if len(gaps) == len(rule["sizes"]):  # nothing stands before an empty match at the start
+                gaps.insert(0, 0)
+            for gap, size, passed in zip(gaps, rule["sizes"], rule["passed"], strict=False):
+                start, end = end + gap, end + gap + size
+                if size and passed:
+                    spans.append((start, end, (-rule["score"], rule["entity"])))
+        stretches = []
+        for start, end, best in sorted(spans):
+            if stretches and start < stretches[-1][1]:
+                first, last, top = stretches.pop()
+                start, end, best = first, max(last, end), min(top, best)
+            stretches.append((start, end, best))
+        parts, at = [], 0
+        for start, end, (_, entity) in stretches:
+            parts += [value[at:start], f"<{entity}>"]
+            at = end
+        return value and "".join([*parts, value[at:]]), len(stretches)
+
+    @F.arrow_udf("masked array<string>, n_masked array<int>")
+    def replace(values: pa.Array, found: pa.Array) -> pa.Array:
+        masked, counts = [], []
+        for row, places in zip(values.to_pylist(), found.to_pylist(), strict=True):
+            new = [new_value(v, p) for v, p in zip(row or [], places or [], strict=True)]
+            masked.append([v for v, _ in new])
+            counts.append([n for _, n in new])
+        return pa.StructArray.from_arrays([pa.array(masked, pa.list_(pa.string())), pa.array(counts, pa.list_(pa.int32()))], ["masked", "n_masked"])
 
     return replace
 
@@ -84,18 +86,22 @@ def mask_table(
     """
     frame, counted = table.frame, [r for r in rules if r.entity not in ignored]
     names = [f.name for f in frame.schema.fields if is_string_type(f.dataType) and not isinstance(f.dataType, NESTED_TYPES)]
-    found = {n: F.array_compact(F.array(*[_rule_matches(r, scan_value(quote(n)), min_score) for r in counted])) for n in names}
-    slots = {n: f"_found_{i}" for i, n in enumerate(names)}
-    matched = spread(frame).select("*", *[found[n].alias(s) for n, s in slots.items()])
-    replace = _replace_stretches()
-
-    def masked(name: str) -> Column:
-        value, places = F.col(quote(name)), F.col(slots[name])
-        any_ = F.coalesce(F.size(places) > 0, F.lit(False))
-        new = replace(F.when(any_, value), F.when(any_, places))
-        return F.when(any_, new).otherwise(F.struct(value.alias("masked"), F.lit(0).alias("n_masked"))).alias(name)
-
-    return matched.select([masked(n) if n in slots else F.col(quote(n)) for n in frame.columns])
+    if not names:
+        return frame
+    # One expression for all columns: the rules are planned once, however wide the table is.
+    values = F.array(*[F.col(quote(n)).cast("string") for n in names])
+    found = F.transform(values, lambda v: F.array_compact(F.array(*[_rule_matches(r, F.when(F.length(v) >= MIN_LENGTH, v), min_score) for r in counted])))
+    matched = spread(frame).withColumn("_found", found)
+    any_ = F.exists("_found", lambda f: F.size(f) > 0)
+    new = matched.withColumn("_new", _replace_stretches()(F.when(any_, values), F.when(any_, F.col("_found"))))
+
+    def masked(i: int, name: str) -> Column:
+        changed = F.struct(F.col("_new.masked")[i].alias("masked"), F.col("_new.n_masked")[i].alias("n_masked"))
+        as_it_was = F.struct(F.col(quote(name)).cast("string").alias("masked"), F.lit(0).alias("n_masked"))
+        return F.when(F.size("_new.masked") > 0, changed).otherwise(as_it_was).alias(name)
+
+    slots = {n: i for i, n in enumerate(names)}
+    return new.select([masked(slots[n], n) if n in slots else F.col(quote(n)) for n in frame.columns])
 
 
 def masked_copy(table: ScanTable, masked: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from veilscan.llm.quality import train_quality
 from veilscan.llm.storage import Workspace, documents
 from veilscan.llm.token_counts import token_counts as count_tokens
 from veilscan.llm.toxicity import score_toxicity
+from veilscan.session import job_path
 
 CONTEXT_TOKENS = 2048
 
@@ -40,8 +41,11 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it is longer than a context of 2048 tokens."""
-    cache = Workspace(spark, "token-counts").path("cache")
+    """Bytes and tokens of each document, and whether it is longer than a context of 2048 tokens.
+
+    The cache stays in the shared folder, so later runs encode only texts that no run has seen.
+    """
+    cache = job_path(spark, "token-counts", "cache")
     counts = count_tokens(documents(spark, root), tokenizer_path("word_bpe_49k.json"), cache, word_by_word=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries, words
@@ -121,39 +121,47 @@ def _compiling(spark: SparkSession, regexes: dict[int, str]) -> set[int]:
     return {r.k for r in df.where(compiled.isNotNull()).select("k").collect()}
 
 
-def validate_rules(rules: DataFrame) -> DataFrame:
-    """Check each user rule before a scan.
+def checked_rules(rules: DataFrame) -> list[tuple[Row, str | None]]:
+    """Each user rule with the reason not to use it, if any.
 
-    One row per rule with ``valid`` (entity, name, regex and score all set and
-    the regex compiles), ``used`` (valid and enabled) and ``reason``, the first
-    of ``missing_field``, ``invalid_regex`` and ``disabled`` that applies.
     Rules are settings, a small table; its rows become literals of the plan.
     """
-    spark = rules.sparkSession
     rows = rules.select("rule_id", "entity", "name", "regex", "score", "enabled").collect()
-    compiling = _compiling(spark, {i: r.regex for i, r in enumerate(rows) if r.regex is not None})
+    compiling = _compiling(rules.sparkSession, {i: r.regex for i, r in enumerate(rows) if r.regex is not None})
     out = []
     for i, r in enumerate(rows):
-        missing = any(v is None for v in (r.entity, r.name, r.regex, r.score))
-        bad = (not missing) and i not in compiling
-        if missing:
+        if any(v is None for v in (r.entity, r.name, r.regex, r.score)):
             reason = "missing_field"
-        elif bad:
+        elif i not in compiling:
             reason = "invalid_regex"
-        elif not r.enabled:
-            reason = "disabled"
         else:
-            reason = None
-        valid = not missing and not bad
-        out.append((r.rule_id, r.entity, r.name, valid, valid and bool(r.enabled), reason))
-    schema = "rule_id bigint, entity string, name string, valid boolean, used boolean, reason string"
-    return spark.createDataFrame(out, schema)
+            reason = None if r.enabled else "disabled"
+        out.append((r, reason))
+    return out
+
+
+def rules_report(spark: SparkSession, checked: list[tuple[Row, str | None]]) -> DataFrame:
+    """One row per checked rule; see ``validate_rules``."""
+    rows = [(r.rule_id, r.entity, r.name, reason in (None, "disabled"), reason is None, reason) for r, reason in checked]
+    return spark.createDataFrame(rows, "rule_id bigint, entity string, name string, valid boolean, used boolean, reason string")
+
+
+def usable_rules(checked: list[tuple[Row, str | None]]) -> tuple[Rule, ...]:
+    """The checked rules that have no reason against them, ordered by rule_id."""
+    used = sorted((r for r, reason in checked if reason is None), key=lambda r: r.rule_id)
+    return tuple(Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex)) for r in used)
+
+
+def validate_rules(rules: DataFrame) -> DataFrame:
+    """Check each user rule before a scan.
+
+    One row per rule with ``valid`` (entity, name, regex and score all set and
+    the regex compiles), ``used`` (valid and enabled) and ``reason``, the first
+    of ``missing_field``, ``invalid_regex`` and ``disabled`` that applies.
+    """
+    return rules_report(rules.sparkSession, checked_rules(rules))
 
 
 def user_rules(rules: DataFrame) -> tuple[Rule, ...]:
     """The valid, enabled user rules as ``Rule`` objects, ordered by rule_id."""
-    checked = validate_rules(rules).where("used").select("rule_id")
-    used = rules.join(checked, "rule_id").orderBy("rule_id").collect()
-    return tuple(
-        Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex)) for r in used
-    )
+    return usable_rules(checked_rules(rules))

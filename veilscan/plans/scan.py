@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.rules import BUILTIN_RULES, SCORE_TYPE, Rule, user_rules, validate_rules
+from veilscan.functions.rules import BUILTIN_RULES, SCORE_TYPE, Rule, checked_rules, rules_report, usable_rules, user_rules
 from veilscan.operators.cells import COLUMN_KEY, drop_blank, spread, to_cells
 from veilscan.operators.detect import findings_expr
 from veilscan.operators.labels import classify_expr, evaluated_once, label_expr
@@ -163,10 +163,11 @@ class DatabaseScan:
         ``stop_before_commit`` the next batch's column verdicts are written but
         not committed, as when a run is killed between the two writes.
         """
-        if self.rules_table is not None and not path_exists(self.spark, f"{self.rejected_path}/_SUCCESS"):
-            rejected = validate_rules(self.rules_table).where("NOT used").select("rule_id", "entity", "name", "reason")
-            rejected.write.mode("overwrite").parquet(self.rejected_path)
-        rules = scan_rules_in_force(self.rules_table)
+        checked = [] if self.rules_table is None else checked_rules(self.rules_table)
+        if checked and not path_exists(self.spark, f"{self.rejected_path}/_SUCCESS"):
+            rejected = rules_report(self.spark, checked).where("NOT used").select("rule_id", "entity", "name", "reason")
+            rejected.coalesce(1).write.mode("overwrite").parquet(self.rejected_path)
+        rules = BUILTIN_RULES + usable_rules(checked)
         done = self.committed()
         pending = [t for t in self.tables if (t.db, t.name) not in done]
         for i, batch in enumerate(_batches(pending, self.settings.max_parallel_tables)):

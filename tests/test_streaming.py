@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import spark_rows
 from veilscan import jobs
 from veilscan.operators.tickets import pii_by_day
+from veilscan.streaming import jobs as stream_jobs
 from veilscan.streaming import tickets as TK
 from veilscan.streaming.sources import KeyedLog, folder_stream
 
@@ -65,3 +66,16 @@ def test_daily_counts_equal_the_batch_counts(spark, small_dir):
         TK.start_daily_pii_counts(stream, rules, log, f"{sinks}/checkpoint").awaitTermination()
     got = log.latest().select("day", "label", "n_tickets")
     assert spark_rows(got) == spark_rows(pii_by_day(tickets, rules))
+
+
+def test_new_tables_of_a_catalog_stored_in_many_files(spark):
+    """The catalog is made up: one table of two columns over two files, and a temporary one."""
+    folder = tempfile.mkdtemp(prefix="veilscan-catalog-")
+    rows = [("shop", "people", "email", "string", False), ("shop", "people", "tags", "array<string>", False), ("shop", "tmp", "x", "string", True)]
+    catalog = spark.createDataFrame(rows, "db string, table_name string, column_name string, data_type string, is_temporary boolean")
+    catalog = catalog.withColumn("created_at", F.lit("2026-01-01").cast("timestamp"))
+    for row in range(len(rows)):
+        one = catalog.where(F.col("column_name") == rows[row][2]).coalesce(1)
+        one.write.mode("append").parquet(f"{folder}/catalog_columns.parquet")
+    got = [(r.db, r.table_name, r.n_columns, r.n_scannable, r.n_nested) for r in stream_jobs.stream_new_tables(spark, folder).collect()]
+    assert got == [("shop", "people", 2, 1, 1)]

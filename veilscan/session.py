@@ -30,10 +30,22 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is there, on any file system Spark reads; storage errors are raised."""
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, any that Spark reads, and the path on it."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), where
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there; storage errors are raised."""
+    files, where = _located(spark, path)
+    return files.exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder; storage errors, and a missing path, are raised."""
+    files, where = _located(spark, path)
+    return files.getFileStatus(where).isDirectory()
 
 
 def new_run_id() -> str:

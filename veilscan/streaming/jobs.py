@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from veilscan import jobs
-from veilscan.session import job_path, new_run_id
+from veilscan.session import is_folder, job_path, new_run_id
 from veilscan.streaming import catalog as CAT
 from veilscan.streaming import tickets as TK
 from veilscan.streaming.sources import KeyedLog, folder_stream
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return folder_stream(spark, root.rstrip("/"), f"{name}.parquet")
+    """The table's rows as a stream, whether it is stored as one file or as a folder of files."""
+    folder, files = root.rstrip("/"), f"{name}.parquet"
+    if is_folder(spark, f"{folder}/{files}"):
+        return folder_stream(spark, f"{folder}/{files}")
+    return folder_stream(spark, folder, files)
 
 
 def stream_scan_tickets(spark: SparkSession, root: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries
+from veilscan.functions.regex import ASCII_BOUNDARY, list_characters, plain_boundaries, without_boundaries
 from veilscan.functions.rules import BUILTIN_RULES
-from veilscan.operators.detect import findings_expr
+from veilscan.operators.detect import PLAIN_WORDS, findings_expr, rule_fires, without_plain_words
 
 # Values with the rules that fire on them and their scores.
 FOUND = {
@@ -76,3 +76,26 @@ def test_findings_are_ordered(spark):
 def test_user_boundaries_are_ascii():
     assert plain_boundaries(r"\b\d{3}\b") == ASCII_BOUNDARY + r"\d{3}" + ASCII_BOUNDARY
     assert plain_boundaries(r"[\b]\\b") == r"[\b]\\b"
+
+
+def test_rules_find_the_same_without_plain_words(spark):
+    """Made-up texts: values with and without findings, in every order of two, between plain words and odd white space."""
+    glue = [" ", "  ", " and then ", " é, ü ", " ( ", " - ", " _ ", "\n", " x\ty ", " + ", " a"]
+    texts = [f"so {a}{g}{b} it is" for i, a in enumerate(FOUND) for b in FOUND for g in (glue[(i + len(b)) % len(glue)], " some plain words ")]
+    values = spark.createDataFrame([(t,) for t in texts], "value string").repartition(8)
+    part = without_plain_words(F.col("value"))
+    differ = [F.count_if(rule_fires(r, F.col("value")) != rule_fires(r, F.col("part"))).alias(r.name) for r in BUILTIN_RULES]
+    assert set(values.withColumn("part", part).agg(*differ).first()) == {0}
+
+
+def test_plain_words_are_left_out_before_built_in_rules_search(spark):
+    text = "call " + "many plain words " * 1000 + "10.0.0.1"
+    row = spark.createDataFrame([(text,)], "value string").select(without_plain_words(F.col("value"))).first()
+    assert row[0] == "call\n10.0.0.1" and PLAIN_WORDS.startswith(" ")
+
+
+def test_cheaper_forms_of_user_patterns():
+    assert without_boundaries(r"\bLY\d{8}\b") == r"LY\d{8}"
+    for kept in (r"LY\d{8}", r"(?!\bx)y", r"(?:\b\w+\b ?)+x", r"a++\b", r"\b?x"):
+        assert without_boundaries(kept) is None
+    assert list_characters(r"[a-c1]x[^0-2]\[a-c][a-c&&b][_a-c]") == r"[abc1]x[^012]\[a-c][a-c&&b][_a-c]"

@@ -7,9 +7,10 @@ Java decides ``\\b`` with Unicode letters, so ``é`` counts as a word character
 from __future__ import annotations
 
 import re
+from string import ascii_letters, digits
 
-# A word character in the ASCII sense, as \w without Unicode classes.
-_WORD = "[A-Za-z0-9_]"
+# A word character in the ASCII sense, as \w without Unicode classes. Java looks up listed characters much faster than ranges.
+_WORD = f"[{ascii_letters}{digits}_]"
 ASCII_BOUNDARY = f"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 # Cheaper forms of the same boundary for a place that a word character follows (or ends).
 WORD_START = f"(?<!{_WORD})"
@@ -23,6 +24,31 @@ def plain_boundaries(pattern: str) -> str:
     return _TOKEN.sub(lambda m: ASCII_BOUNDARY if m[0] == r"\b" else m[0], pattern)
 
 
+def without_boundaries(pattern: str) -> str | None:
+    r"""``pattern`` without its ``\b``, which is cheaper to search and matches wherever ``pattern`` does.
+
+    None when it has no ``\b``, when it has parts that may match less when what they hold matches more (negative
+    lookarounds, atomic groups and possessive quantifiers), and when it repeats groups, which only ``\b`` may keep cheap.
+    """
+    tokens = [m[0] for m in _TOKEN.finditer(pattern)]
+    if r"\b" not in tokens or re.search(r"\(\?(?:!|<!|>)|[*+?}]\+|(?:\)|\\b)[*+?{]", pattern):
+        return None
+    return _TOKEN.sub(lambda m: "" if m[0] == r"\b" else m[0], pattern)
+
+
+def list_characters(pattern: str) -> str:
+    """``pattern`` with classes of only ASCII letters, digits and their ranges written as lists, which Java looks up faster."""
+
+    def each(m: re.Match) -> str:
+        return "".join(map(chr, range(ord(m[1]), ord(m[2]) + 1)))
+
+    def listed(m: re.Match) -> str:
+        simple = re.fullmatch(r"\[\^?(?:[a-z]-[a-z]|[A-Z]-[A-Z]|[0-9]-[0-9]|[A-Za-z0-9])+\]", m[0])
+        return re.sub("([A-Za-z0-9])-([A-Za-z0-9])", each, m[0]) if simple else m[0]
+
+    return _TOKEN.sub(listed, pattern)
+
+
 def words(pattern: str) -> str:
     r"""Write out ``\<``, where a word starts, and ``\>``, where one ends."""
     return pattern.replace(r"\<", WORD_START).replace(r"\>", WORD_END)

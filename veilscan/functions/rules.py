@@ -8,13 +8,13 @@ threshold.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries, words
+from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries, without_boundaries, words
 
 SCORE_TYPE = "decimal(5,4)"
 DEFAULT_THRESHOLD = Decimal("0.4")
@@ -29,7 +29,9 @@ class Rule:
     ``pattern`` is a Java regular expression, unanchored; ``check`` names a
     validator of ``veilscan.functions.checks``; ``cue`` lists words that add
     ``CUE_BONUS`` when one of them stands in the value as a whole word;
-    ``guard`` is a literal that must occur in the value for the rule to run.
+    ``guard`` is a literal that must occur in the value for the rule to run, and
+    ``needs`` a cheaper pattern that every value the rule matches has to match.
+    ``has_digit`` says that every match holds a digit, and ``plain_words_apart`` that no match holds any of ``operators.detect.PLAIN_WORDS``.
     """
 
     name: str
@@ -39,6 +41,9 @@ class Rule:
     check: str | None = None
     cue: tuple[str, ...] = ()
     guard: tuple[str, ...] = ()
+    needs: str | None = None
+    has_digit: bool = False
+    plain_words_apart: bool = False
 
     @property
     def cue_pattern(self) -> str | None:
@@ -46,7 +51,7 @@ class Rule:
 
 
 # Built-in rules: name, entity, score, Java pattern, check, cue words, literal guard.
-BUILTIN_RULES: tuple[Rule, ...] = (
+_BUILTIN = (
     Rule("email_address", "EMAIL_ADDRESS", Decimal("1.0"),
          ASCII_BOUNDARY + r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", guard=("@",)),
     Rule("credit_card", "CREDIT_CARD", Decimal("1.0"),
@@ -79,6 +84,9 @@ BUILTIN_RULES: tuple[Rule, ...] = (
     Rule("medical_license", "MEDICAL_LICENSE", Decimal("0.6"), words(r"\<[A-Z]{2}\d{7}\>"), check="dea"),
     Rule("crypto", "CRYPTO", Decimal("1.0"), words(r"\<[13][1-9A-HJ-NP-Za-km-z]{25,33}\>"), check="base58"),
 )
+BUILTIN_RULES: tuple[Rule, ...] = tuple(
+    replace(r, has_digit=r.name not in ("email_address", "person", "ipv6", "url"), plain_words_apart=True) for r in _BUILTIN
+)
 
 # Built-in rules grouped by the detector that owns them.
 DETECTOR_RULES: dict[str, tuple[str, ...]] = {
@@ -149,7 +157,7 @@ def rules_report(spark: SparkSession, checked: list[tuple[Row, str | None]]) ->
 def usable_rules(checked: list[tuple[Row, str | None]]) -> tuple[Rule, ...]:
     """The checked rules that have no reason against them, ordered by rule_id."""
     used = sorted((r for r, reason in checked if reason is None), key=lambda r: r.rule_id)
-    return tuple(Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex)) for r in used)
+    return tuple(Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex), needs=without_boundaries(r.regex)) for r in used)
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:

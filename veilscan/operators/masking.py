@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from veilscan.functions.checks import CHECKS
 from veilscan.functions.rules import DEFAULT_IGNORED, DEFAULT_THRESHOLD, Rule
 from veilscan.operators.cells import CELL_KEY, MIN_LENGTH, row_key, spread
-from veilscan.operators.detect import rule_fires, rule_score
+from veilscan.operators.detect import fires_in, found_by, rule_score, searched
 from veilscan.sources.tables import NESTED_TYPES, ScanTable, is_string_type, quote
 
 
@@ -22,15 +22,16 @@ def matches_of(value: Column, pattern: str) -> tuple[Column, Column]:
     return F.regexp_extract_all(value, F.lit(pattern), 0), F.split(value, pattern, -1)
 
 
-def _rule_matches(rule: Rule, value: Column, least: Decimal) -> Column:
+def _rule_matches(rule: Rule, text: Column, least: Decimal) -> Column:
     """Where a rule matches, as sizes of matches and of the gaps around them; null when it does not count."""
+    value = text["whole"]
     found, gaps = matches_of(value, rule.pattern)
     passed = F.transform(found, lambda m: F.lit(True))
     if rule.check is not None:
         passed = F.transform(F.transform(found, lambda m: F.regexp_replace(m, "[ -]", "")), CHECKS[rule.check])
     score = rule_score(rule, value)
     return F.when(
-        rule_fires(rule, value) & (score >= F.lit(least)),
+        fires_in(rule, text) & (score >= F.lit(least)),
         F.struct(
             F.lit(rule.entity).alias("entity"), score.cast("double").alias("score"), F.transform(gaps, F.length).alias("gaps"),
             F.transform(found, F.length).alias("sizes"), passed.alias("passed"),
@@ -90,7 +91,8 @@ def mask_table(
         return frame
     # One expression for all columns: the rules are planned once, however wide the table is.
     values = F.array(*[F.col(quote(n)).cast("string") for n in names])
-    found = F.transform(values, lambda v: F.array_compact(F.array(*[_rule_matches(r, F.when(F.length(v) >= MIN_LENGTH, v), min_score) for r in counted])))
+    texts = F.transform(values, lambda v: searched(F.when(F.length(v) >= MIN_LENGTH, v)))
+    found = F.transform(texts, lambda text: found_by(counted, text, lambda rule, text: _rule_matches(rule, text, min_score)))
     matched = spread(frame).withColumn("_found", found)
     any_ = F.exists("_found", lambda f: F.size(f) > 0)
     new = matched.withColumn("_new", _replace_stretches()(F.when(any_, values), F.when(any_, F.col("_found"))))

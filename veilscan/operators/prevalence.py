@@ -58,16 +58,10 @@ def rule_hit_counts(cells: DataFrame, rules: Sequence[Rule], min_score=None) ->
     from decimal import Decimal
 
     from veilscan.functions.rules import DEFAULT_THRESHOLD, SCORE_TYPE
-    from veilscan.operators.cells import CELL_KEY
-    from veilscan.operators.detect import analyze
+    from veilscan.operators.detect import detect
 
     t = F.lit(Decimal(min_score if min_score is not None else DEFAULT_THRESHOLD)).cast(SCORE_TYPE)
-    fired = (
-        analyze(cells, rules)
-        .select(*CELL_KEY, F.explode("findings").alias("f"))
-        .select(*CELL_KEY, F.col("f.rule").alias("rule"), F.col("f.score").alias("score"))
-        .distinct()
-    )
+    fired = detect(cells, rules)
     counts = fired.groupBy("rule").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.count_if(F.col("score") >= t).alias("n_kept"),

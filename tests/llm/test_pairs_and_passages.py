@@ -8,11 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from veilscan.llm.alignment import align_tokens
 from veilscan.llm.fm_index import FmIndex
-from veilscan.llm.negatives import hard_negatives
+from veilscan.llm.negatives import copies, hard_negatives
 from veilscan.llm.passages import drop_repeated_passages
 from veilscan.llm.storage import Workspace
 
@@ -152,3 +153,12 @@ def test_hard_negatives(spark, monkeypatch, cell_rows):
     assert set(found) == mined(rows, [*range(0, 700, 100), 1000])
     assert hard_negatives(frame.limit(0), frame.vec_id % 100 == 0, Workspace(spark, "t")).count() == 0
     assert hard_negatives(frame, frame.vec_id < 0, Workspace(spark, "t")).count() == 0
+
+
+def test_requests_go_to_many_cells_in_small_parts():
+    requests = pd.DataFrame({"anchor_id": [1, 2, 3, 4], "vector": [[1], [2], [3], [4]]})
+    cells = [np.arange(3), np.arange(0), np.arange(2), np.arange(5)]
+    parts = list(copies(requests, cells, most=4))
+    assert max(map(len, parts)) <= 4 + 5 and len(parts) > 1
+    found = [(a, v, c) for p in parts for a, v, c in p.itertuples(index=False, name=None)]
+    assert found == [(a, [a], c) for a, own in zip((1, 2, 3, 4), cells, strict=True) for c in own]

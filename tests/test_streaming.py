@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import spark_rows
 from veilscan import jobs
 from veilscan.operators.tickets import pii_by_day
+from veilscan.plans.scan import RULES_SCHEMA
 from veilscan.streaming import jobs as stream_jobs
 from veilscan.streaming import tickets as TK
 from veilscan.streaming.sources import KeyedLog, folder_stream
@@ -79,3 +81,20 @@ def test_new_tables_of_a_catalog_stored_in_many_files(spark):
         one.write.mode("append").parquet(f"{folder}/catalog_columns.parquet")
     got = [(r.db, r.table_name, r.n_columns, r.n_scannable, r.n_nested) for r in stream_jobs.stream_new_tables(spark, folder).collect()]
     assert got == [("shop", "people", 2, 1, 1)]
+
+
+def tickets_in_two_files(spark) -> str:
+    """A folder of made-up tickets, one of them delivered twice, with no user rules."""
+    folder = tempfile.mkdtemp(prefix="veilscan-tickets-")
+    schema = "ticket_id bigint, contact_id bigint, opened_at timestamp, subject string, body string"
+    day = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    first, second = (1, 7, day, "hello", "write to ann@mail.example"), (2, None, day, None, "no personal data")
+    for rows in ([first, second], [first]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/tickets.parquet")
+    spark.createDataFrame([], RULES_SCHEMA).write.parquet(f"{folder}/scan_rules.parquet")
+    return folder
+
+
+def test_tickets_stored_in_many_files_are_labelled(spark):
+    got = stream_jobs.stream_scan_tickets(spark, tickets_in_two_files(spark)).orderBy("ticket_id").collect()
+    assert [(r.ticket_id, r.subject_label, r.body_label) for r in got] == [(1, "SAFE", "EMAIL_ADDRESS"), (2, "SAFE", "SAFE")]

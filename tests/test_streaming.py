@@ -98,3 +98,8 @@ def tickets_in_two_files(spark) -> str:
 def test_tickets_stored_in_many_files_are_labelled(spark):
     got = stream_jobs.stream_scan_tickets(spark, tickets_in_two_files(spark)).orderBy("ticket_id").collect()
     assert [(r.ticket_id, r.subject_label, r.body_label) for r in got] == [(1, "SAFE", "EMAIL_ADDRESS"), (2, "SAFE", "SAFE")]
+
+
+def test_tickets_stored_in_many_files_are_counted_by_day(spark):
+    got = stream_jobs.stream_daily_pii_counts(spark, tickets_in_two_files(spark)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 1, 5), "EMAIL_ADDRESS", 1)]

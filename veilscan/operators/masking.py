@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilscan.functions.checks import CHECKS
+from veilscan.functions.regex import list_characters
 from veilscan.functions.rules import DEFAULT_IGNORED, DEFAULT_THRESHOLD, Rule
 from veilscan.operators.cells import CELL_KEY, MIN_LENGTH, row_key, spread
 from veilscan.operators.detect import fires_in, found_by, rule_score, searched
@@ -25,7 +26,7 @@ def matches_of(value: Column, pattern: str) -> tuple[Column, Column]:
 def _rule_matches(rule: Rule, text: Column, least: Decimal) -> Column:
     """Where a rule matches, as sizes of matches and of the gaps around them; null when it does not count."""
     value = text["whole"]
-    found, gaps = matches_of(value, rule.pattern)
+    found, gaps = matches_of(value, list_characters(rule.pattern))
     passed = F.transform(found, lambda m: F.lit(True))
     if rule.check is not None:
         passed = F.transform(F.transform(found, lambda m: F.regexp_replace(m, "[ -]", "")), CHECKS[rule.check])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import BUILTIN_RULES
-from veilscan.operators.cells import to_cells
+from veilscan.operators.cells import spread, to_cells
 from veilscan.operators.sampling import first_cells, in_reach, sample_columns, sample_unkeyed
 from veilscan.plans.scan import DatabaseScan
 from veilscan.plans.settings import ScanSettings, parse_settings
@@ -148,3 +148,9 @@ def test_unkeyed_samples_stop_early(spark):
     assert "LocalLimit 2" in plan and "Window" not in plan
     verdicts = verdicts_by_column(DatabaseScan(spark, tables, None, ScanSettings(keyed=False)).run().column_verdicts())
     assert verdicts["card"] == ("DETECTED", "CREDIT_CARD", 2, 3)
+
+
+def test_a_large_table_read_by_one_task_is_dealt_out(spark):
+    rows = spark.range(0, 1 << 30, 1, 1).where("id < 1000")
+    per_task = spread(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(r["count"] for r in per_task) == 1000

@@ -15,8 +15,8 @@ CELL_KEY = ["db", "table_name", "column_name", "row_key"]
 COLUMN_KEY = ["db", "table_name", "column_name"]
 CELLS_SCHEMA = "db string, table_name string, column_name string, row_key bigint, value string"
 MIN_LENGTH = 2
-#: The size at which Parquet writers usually close a row group.
-ROW_GROUP_BYTES = 128 << 20
+#: About as much is dealt to one task, up to this many tasks.
+DEALT_BYTES, MAX_DEALT = 64 << 20, 10_000
 
 
 def row_key(df: DataFrame, key_column: str) -> Column:
@@ -82,16 +82,16 @@ def drop_blank(cells: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a small table over all cores, before work that costs far more than moving them.
+    """Deal the rows evenly over all cores, before work that costs far more than moving them.
 
-    A file is read by as many tasks as it has row groups, so a table of few groups would leave most cores
-    idle. Tables with a usual row group or more for each core, and streams, stay as they are.
+    A file is read by as many tasks as it has row groups. One group may hold a million rows, so even a
+    large table could leave most cores idle. Streams do not know their size; their batches get a task for each core.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if size < cores * ROW_GROUP_BYTES else df
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        parts = min(max(parts, size // DEALT_BYTES), MAX_DEALT)
+    return df.repartition(parts)
 
 
 def scan_value(value: str = "value") -> Column:

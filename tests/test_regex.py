@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, list_characters, plain_boundaries, without_boundaries
+from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, list_characters, plain_boundaries, without_boundaries
 from veilscan.functions.rules import BUILTIN_RULES
 from veilscan.operators.detect import PLAIN_WORDS, findings_expr, rule_fires, without_plain_words
 
@@ -99,3 +99,13 @@ def test_cheaper_forms_of_user_patterns():
     for kept in (r"LY\d{8}", r"(?!\bx)y", r"(?:\b\w+\b ?)+x", r"a++\b", r"\b?x"):
         assert without_boundaries(kept) is None
     assert list_characters(r"[a-c1]x[^0-2]\[a-c][a-c&&b][_a-c]") == r"[abc1]x[^012]\[a-c][a-c&&b][_a-c]"
+
+
+def test_only_patterns_that_cannot_match_without_a_digit_are_skipped_where_there_is_none():
+    sure = [r"EMP-\d{6}", r"\bLY\d{8}\b", r"(?i)\b[a-z]{2}-\d{4}", r"TX/\d+", r"(a)\d"]
+    unsure = [
+        r"a|\d", r"a\d?", r"a\d*", r"a\d{0,2}", r"a(\d)?", r"(?:a(b)\d)?", r"(?!\d)a", r"[\d]a", r"[a[b]\d]", r"[]\d]",
+        r"(?U)\d", r"(?x)a#\d", r"\Q\d\E", r"\\d", r"[0-9a-f]{16}",
+    ]
+    assert [p for p in sure if not holds_digit(p)] == []
+    assert [p for p in unsure if holds_digit(p)] == []

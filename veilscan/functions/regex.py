@@ -36,6 +36,20 @@ def without_boundaries(pattern: str) -> str | None:
     return _TOKEN.sub(lambda m: "" if m[0] == r"\b" else m[0], pattern)
 
 
+def holds_digit(pattern: str) -> bool:
+    r"""Whether each match of ``pattern`` is sure to hold an ASCII digit, as it has a ``\d`` that is neither optional nor in a group.
+
+    False when in doubt: with alternatives, classes inside classes and flags other than ``i``.
+    """
+    rest = _TOKEN.sub(lambda m: "\0" if m[0] == r"\d" else "" if m[0] == r"\b" else "x", pattern)
+    if re.search(r"[]|\\]|\(\?i*[a-hj-zA-Z-]", rest) or r"\c" in pattern:
+        return False
+    groups = 1
+    while groups:
+        rest, groups = re.subn(r"\([^()]*\)", "x", rest)
+    return re.search(r"\0(?![*?]|\{0)", rest) is not None
+
+
 def list_characters(pattern: str) -> str:
     """``pattern`` with classes of only ASCII letters, digits and their ranges written as lists, which Java looks up faster."""
 

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, plain_boundaries, without_boundaries, words
+from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, plain_boundaries, without_boundaries, words
 
 SCORE_TYPE = "decimal(5,4)"
 DEFAULT_THRESHOLD = Decimal("0.4")
@@ -157,7 +157,10 @@ def rules_report(spark: SparkSession, checked: list[tuple[Row, str | None]]) ->
 def usable_rules(checked: list[tuple[Row, str | None]]) -> tuple[Rule, ...]:
     """The checked rules that have no reason against them, ordered by rule_id."""
     used = sorted((r for r, reason in checked if reason is None), key=lambda r: r.rule_id)
-    return tuple(Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex), needs=without_boundaries(r.regex)) for r in used)
+    return tuple(
+        Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex), needs=without_boundaries(r.regex), has_digit=holds_digit(r.regex))
+        for r in used
+    )
 
 
 def validate_rules(rules: DataFrame) -> DataFrame:

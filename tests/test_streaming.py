@@ -95,6 +95,23 @@ def tickets_in_two_files(spark) -> str:
     return folder
 
 
+def with_other_file_names(folder: str, table: str) -> str:
+    """The same tables, with the files of ``table`` named without an ending."""
+    new = tempfile.mkdtemp(prefix="veilscan-named-")
+    for name in os.listdir(folder):
+        if name != f"{table}.parquet":
+            os.symlink(f"{folder}/{name}", f"{new}/{name}")
+    os.mkdir(f"{new}/{table}.parquet")
+    for i, file in enumerate(sorted(f for f in os.listdir(f"{folder}/{table}.parquet") if f.endswith(".parquet"))):
+        os.link(f"{folder}/{table}.parquet/{file}", f"{new}/{table}.parquet/part-{i}")
+    return new
+
+
+def test_tickets_in_files_without_an_ending_are_labelled(spark):
+    got = stream_jobs.stream_scan_tickets(spark, with_other_file_names(tickets_in_two_files(spark), "tickets")).orderBy("ticket_id").collect()
+    assert [(r.ticket_id, r.subject_label, r.body_label) for r in got] == [(1, "SAFE", "EMAIL_ADDRESS"), (2, "SAFE", "SAFE")]
+
+
 def test_tickets_stored_in_many_files_are_labelled(spark):
     got = stream_jobs.stream_scan_tickets(spark, tickets_in_two_files(spark)).orderBy("ticket_id").collect()
     assert [(r.ticket_id, r.subject_label, r.body_label) for r in got] == [(1, "SAFE", "EMAIL_ADDRESS"), (2, "SAFE", "SAFE")]

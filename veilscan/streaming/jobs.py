@@ -22,7 +22,7 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table's rows as a stream, whether it is stored as one file or as a folder of files."""
     folder, files = root.rstrip("/"), f"{name}.parquet"
     if is_folder(spark, f"{folder}/{files}"):
-        return folder_stream(spark, f"{folder}/{files}")
+        return folder_stream(spark, f"{folder}/{files}", "*")  # all that a batch read takes, however the files are named
     return folder_stream(spark, folder, files)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilscan.functions.rules import Rule
+from veilscan.operators.cells import spread
 from veilscan.operators.labels import SAFE, classify_expr, evaluated_once
 from veilscan.operators.tickets import utc_day
 from veilscan.streaming.sources import KeyedLog
@@ -24,7 +25,7 @@ ALLOWED_LATENESS = "30 days"
 def ticket_labels(tickets: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each delivered ticket with the label of its subject and of its body (SAFE when blank)."""
     return evaluated_once(
-        tickets, "ticket_id", "contact_id", "opened_at",
+        spread(tickets.select("ticket_id", "contact_id", "opened_at", "subject", "body")), "ticket_id", "contact_id", "opened_at",
         subject_label=F.coalesce(classify_expr(rules, "subject"), F.lit(SAFE)),
         body_label=F.coalesce(classify_expr(rules, "body"), F.lit(SAFE)),
     )

@@ -120,3 +120,8 @@ def test_tickets_stored_in_many_files_are_labelled(spark):
 def test_tickets_stored_in_many_files_are_counted_by_day(spark):
     got = stream_jobs.stream_daily_pii_counts(spark, tickets_in_two_files(spark)).collect()
     assert [tuple(r) for r in got] == [(dt.date(2026, 1, 5), "EMAIL_ADDRESS", 1)]
+
+
+def test_tickets_in_files_without_an_ending_are_counted_by_day(spark):
+    got = stream_jobs.stream_daily_pii_counts(spark, with_other_file_names(tickets_in_two_files(spark), "tickets")).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 1, 5), "EMAIL_ADDRESS", 1)]

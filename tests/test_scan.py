@@ -154,3 +154,9 @@ def test_a_large_table_read_by_one_task_is_dealt_out(spark):
     rows = spark.range(0, 1 << 30, 1, 1).where("id < 1000")
     per_task = spread(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1 and sum(r["count"] for r in per_task) == 1000
+
+
+def test_rows_of_unknown_size_are_dealt_to_few_tasks(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(i,) for i in range(1000)], 1), "id bigint")
+    tasks = spread(rows).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert 1 < tasks <= 4 * spark.sparkContext.defaultParallelism

@@ -15,8 +15,8 @@ CELL_KEY = ["db", "table_name", "column_name", "row_key"]
 COLUMN_KEY = ["db", "table_name", "column_name"]
 CELLS_SCHEMA = "db string, table_name string, column_name string, row_key bigint, value string"
 MIN_LENGTH = 2
-#: About as much is dealt to one task, up to this many tasks.
-DEALT_BYTES, MAX_DEALT = 64 << 20, 10_000
+#: About as much is dealt to one task, with up to this many tasks for each core.
+DEALT_BYTES, MOST_PER_CORE = 64 << 20, 4
 
 
 def row_key(df: DataFrame, key_column: str) -> Column:
@@ -87,10 +87,11 @@ def spread(df: DataFrame) -> DataFrame:
     A file is read by as many tasks as it has row groups. One group may hold a million rows, so even a
     large table could leave most cores idle. Streams do not know their size; their batches get a task for each core.
     """
-    parts = df.sparkSession.sparkContext.defaultParallelism
+    cores = parts = df.sparkSession.sparkContext.defaultParallelism
     if not df.isStreaming:
+        # Tables of unknown size are taken for endless, so the number of tasks is bounded by the cores.
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        parts = min(max(parts, size // DEALT_BYTES), MAX_DEALT)
+        parts = min(max(cores, size // DEALT_BYTES), MOST_PER_CORE * cores)
     return df.repartition(parts)
 
 

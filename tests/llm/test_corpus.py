@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -194,6 +195,20 @@ def test_best_and_next_segmentation():
         assert {b"".join(pieces[i] for i in p) for p, _ in found} == {b" " + text.encode()}
 
 
+def test_decoding_long_texts_takes_little_memory():
+    names = [b" sixteen letters", b"x"]
+    lattice = PieceLattice(names + [bytes([i]) for i in range(256)], np.zeros(258), np.arange(2, 258))
+    pieces, counts = np.tile([0, 1], 100_000), np.array([150_001, 0, 49_999])
+    tracemalloc.start()
+    texts = lattice.decode(pieces, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    whole = b"".join(names) * 100_000
+    cut = 75_000 * 17 + 16
+    assert texts == [whole[1:cut].decode(), "", whole[cut + 1 :].decode()]
+    assert peak < 12 * len(whole)
+
+
 def test_misspelled_terms():
     lexicon = FuzzyLexicon(["rotten", "bad"])
     words = ["rotten", "Roten", "rottten", "rotxen", "rotxe", "bad", "bat", "xrotten", "rotten"]

@@ -16,12 +16,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from veilscan.llm.storage import ship_package
 from veilscan.llm.words import finished_hash, gather, running_hash, span_hashes, text_slices
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
 SPACE, NEWLINE = 0x20, 0x0A
 _TABLE_BITS = 22
 _MEMO_BITS, _MEMO_PIECES = 20, 8
 _KEPT_SEARCHES = 10_000
-_DECODED_ROWS = 500
+_DECODED_ROWS, _DECODED_PIECES = 500, 1 << 15
 
 
 class ChunkMemo:
@@ -47,19 +47,41 @@ class ChunkMemo:
         self.pieces[at] = rows
 
 
-class PieceLattice:
+class PieceBytes:
+    """Pieces as bytes, which is all that decoding needs."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.lengths = np.array([len(p) for p in pieces])
+        self.bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        self.ends = np.cumsum(self.lengths)
+
+    def decode(self, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The text of each row; without the space that encoding puts before it."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths[pieces])])
+        data = np.empty(ends[-1], np.uint8)
+        # The positions of all bytes of a text take many times its memory, so only some are made at once.
+        for lo in range(0, len(pieces), _DECODED_PIECES):
+            some = pieces[lo : lo + _DECODED_PIECES]
+            sizes = self.lengths[some]
+            data[ends[lo] : ends[lo + len(some)]] = self.bytes[gather(self.ends[some] - sizes, sizes)]
+        texts, start = [], 0
+        for end in ends[np.cumsum(counts)].tolist():
+            texts.append(data[start + 1 : end].tobytes().decode(errors="replace"))
+            start = end
+        return texts
+
+
+class PieceLattice(PieceBytes):
     """Pieces as bytes with their scores; finds every segmentation of many chunks of text at once."""
 
     def __init__(self, pieces: list[bytes], scores: np.ndarray, byte_ids: np.ndarray):
+        super().__init__(pieces)
         self.pieces, self.byte_ids, self.memo = pieces, byte_ids, ChunkMemo()
         self.searches: dict[tuple[bytes, int], list[tuple[float, list[int]]]] = {}
         usable = [i for i, p in enumerate(pieces) if p and i not in set(byte_ids.tolist())]
         self.scores = scores.copy()
         # A byte stands for part of a character that is no piece, and costs more than any piece.
         self.scores[byte_ids] = min(scores[usable]) - 10
-        self.lengths = np.array([len(p) for p in pieces])
-        self.bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        self.ends = np.cumsum(self.lengths)
         hashes = span_hashes(self.bytes, self.ends - self.lengths, self.ends)[usable]
         order = np.argsort(hashes)
         self.keys, self.ids = hashes[order], np.array(usable)[order]
@@ -282,17 +304,6 @@ class PieceLattice:
             others.append(ways)
         return flat, until[rows[1:]] - until[rows[:-1]], row_score, row_score + loss, others
 
-    def decode(self, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
-        """The text of each row; without the space that encoding puts before it."""
-        sizes = self.lengths[pieces]
-        data = self.bytes[gather((self.ends - self.lengths)[pieces], sizes)].tobytes()
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
-        texts, start = [], 0
-        for end in ends.tolist():
-            texts.append(data[start + 1 : end].decode(errors="replace"))
-            start = end
-        return texts
-
 
 _lattices: dict[int, PieceLattice] = {}
 
@@ -357,12 +368,10 @@ def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """The texts that ``encode_pieces`` encoded: their columns, n_pieces and text."""
     ship_package(encoded.sparkSession)
-    lattice = PieceLattice.load(model_file)
-    shared = encoded.sparkSession.sparkContext.broadcast((lattice.pieces, lattice.scores, lattice.byte_ids))
+    shared = encoded.sparkSession.sparkContext.broadcast(PieceLattice.load(model_file).pieces)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _lattice(shared)
-        # The positions of all bytes of a text take many times its memory.
+        own = PieceBytes(shared.value)
         for batch in (whole.slice(lo, _DECODED_ROWS) for whole in batches for lo in range(0, whole.num_rows, _DECODED_ROWS)):
             pieces = batch.column("pieces")
             counts = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)

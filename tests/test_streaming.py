@@ -125,3 +125,12 @@ def test_tickets_stored_in_many_files_are_counted_by_day(spark):
 def test_tickets_in_files_without_an_ending_are_counted_by_day(spark):
     got = stream_jobs.stream_daily_pii_counts(spark, with_other_file_names(tickets_in_two_files(spark), "tickets")).collect()
     assert [tuple(r) for r in got] == [(dt.date(2026, 1, 5), "EMAIL_ADDRESS", 1)]
+
+
+def test_tickets_without_personal_data_give_no_daily_counts(spark):
+    folder = tempfile.mkdtemp(prefix="veilscan-tickets-")
+    day = dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    tickets = spark.createDataFrame([(1, 7, day, "hello", "no personal data")], "ticket_id bigint, contact_id bigint, opened_at timestamp, subject string, body string")
+    tickets.write.parquet(f"{folder}/tickets.parquet")
+    spark.createDataFrame([], RULES_SCHEMA).write.parquet(f"{folder}/scan_rules.parquet")
+    assert stream_jobs.stream_daily_pii_counts(spark, folder).collect() == []

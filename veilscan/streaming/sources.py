@@ -43,9 +43,8 @@ class KeyedLog:
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+        # Written to its own folder, a batch without rows leaves its schema too, so the table can always be read.
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def all_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

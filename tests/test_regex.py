@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, list_characters, plain_boundaries, without_boundaries
-from veilscan.functions.rules import BUILTIN_RULES
+from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, keeps_off_plain_words, list_characters, plain_boundaries, without_boundaries
+from veilscan.functions.rules import BUILTIN_RULES, user_rules
 from veilscan.operators.detect import PLAIN_WORDS, findings_expr, rule_fires, without_plain_words
+from veilscan.plans.scan import RULES_SCHEMA
 
 # Values with the rules that fire on them and their scores.
 FOUND = {
@@ -109,3 +112,39 @@ def test_only_patterns_that_cannot_match_without_a_digit_are_skipped_where_there
     ]
     assert [p for p in sure if not holds_digit(p)] == []
     assert [p for p in unsure if holds_digit(p)] == []
+
+
+def test_user_rules_leave_out_plain_words_where_no_match_can_hold_them(spark):
+    """Made-up rules and texts: each rule's match between plain words, capitals and odd white space."""
+    apart = {
+        r"EMP-\d{6}": "EMP-123456", r"\bLY\d{8}\b": "LY12345678", r"LY \d{4} \d{4}": "LY 1234 5678", r"TX/\d+": "TX/7",
+        r"(?i)\b[a-z]{2}-\d{4}-[a-z]{2}\b": "ab-1234-cd", r"[a-z]+\d": "word1", r"\d\.[a-z]*": "1.x",
+    }
+    whole = [
+        r"\b[0-9a-f]{16}\b", r"a \d", r"\d ", r"LY +\d", r"(?i)LY \d", r"\d.", r"\d|a", r"\d\s", r"[^a]\d", r"\d? x", r"\d{0,3}",
+        r"A?", r"\Qa b\E\d", r"\d$", r"(?=x)\d", r"A  \d", "\\d\n",
+    ]
+    assert [p for p in apart if not keeps_off_plain_words(p)] == []
+    assert [p for p in whole if keeps_off_plain_words(p)] == []
+    rows = [(i, "X", f"r{i}", p, Decimal("0.5"), True) for i, p in enumerate(apart)]
+    rules = user_rules(spark.createDataFrame(rows, RULES_SCHEMA))
+    assert all(r.plain_words_apart for r in rules)
+    glue = ["", " ", "  ", " and then ", " é, ü ", " - ", "\n", "\t", " a", "b "]
+    texts = [f"so it{g}{m}{h}is here" for m in apart.values() for g in glue for h in glue]
+    values = spark.createDataFrame([(t,) for t in texts], "value string").withColumn("part", without_plain_words(F.col("value")))
+    fired = values.agg(
+        *[F.count_if(rule_fires(r, F.col("value")) != rule_fires(r, F.col("part"))) for r in rules],
+        *[F.count_if(rule_fires(r, F.col("part"))) > 0 for r in rules],
+    ).first()
+    assert set(fired[: len(rules)]) == {0} and all(fired[len(rules):])
+
+
+def test_the_shortest_match_of_a_rule_is_long_enough_to_be_searched(spark):
+    """For each rule that states a length; the numbers are made up."""
+    shortest = {"credit_card": "4111111111111", "iban_code": "GB8212345698", "crypto": "1" + "A" * 25}
+    rules = {r.name: r for r in BUILTIN_RULES if r.shortest}
+    assert {name: r.shortest for name, r in rules.items()} == {name: len(v) for name, v in shortest.items()}
+    one = spark.range(1)
+    for name, value in shortest.items():
+        pattern = rules[name].pattern
+        assert one.select(F.lit(value).rlike(pattern), F.lit(value[:-1]).rlike(pattern)).first() == (True, False)

@@ -50,6 +50,25 @@ def holds_digit(pattern: str) -> bool:
     return re.search(r"\0(?![*?]|\{0)", rest) is not None
 
 
+def keeps_off_plain_words(pattern: str) -> bool:
+    r"""Whether each word of every match of ``pattern`` is sure to hold a ``\d`` or a capital, with one space between words.
+
+    False when in doubt: only characters, simple classes, ``\d``, ``\b``, quantifiers and a leading ``(?i)`` are understood.
+    """
+
+    def kind(m: re.Match) -> str:
+        if m[0] in (r"\d", r"\b"):
+            return "\0" if m[0] == r"\d" else ""
+        return "x" if re.fullmatch(r"\[[A-Za-z0-9_./#-]+\]|\\[./#-]", m[0]) else "\1"
+
+    rest = _TOKEN.sub(kind, pattern.removeprefix("(?i)"))
+    if pattern.startswith("(?i)"):
+        rest = rest.lower()
+    if not re.fullmatch(r"(?:[\0A-Za-z0-9_/#:@-](?:\{\d+(?:,\d*)?\}|[?*+])*| )+", rest):
+        return False
+    return all(re.search(r"[\0A-Z](?![?*]|\{0)", word) for word in rest.split(" "))
+
+
 def list_characters(pattern: str) -> str:
     """``pattern`` with classes of only ASCII letters, digits and their ranges written as lists, which Java looks up faster."""
 

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, plain_boundaries, without_boundaries, words
+from veilscan.functions.regex import ASCII_BOUNDARY, holds_digit, keeps_off_plain_words, plain_boundaries, without_boundaries, words
 
 SCORE_TYPE = "decimal(5,4)"
 DEFAULT_THRESHOLD = Decimal("0.4")
@@ -31,6 +31,7 @@ class Rule:
     ``CUE_BONUS`` when one of them stands in the value as a whole word;
     ``guard`` is a literal that must occur in the value for the rule to run, and
     ``needs`` a cheaper pattern that every value the rule matches has to match.
+    ``shortest`` is the least length of a match, so that shorter values are not searched.
     ``has_digit`` says that every match holds a digit, and ``plain_words_apart`` that no match holds any of ``operators.detect.PLAIN_WORDS``.
     """
 
@@ -42,6 +43,7 @@ class Rule:
     cue: tuple[str, ...] = ()
     guard: tuple[str, ...] = ()
     needs: str | None = None
+    shortest: int = 0
     has_digit: bool = False
     plain_words_apart: bool = False
 
@@ -55,9 +57,9 @@ _BUILTIN = (
     Rule("email_address", "EMAIL_ADDRESS", Decimal("1.0"),
          ASCII_BOUNDARY + r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", guard=("@",)),
     Rule("credit_card", "CREDIT_CARD", Decimal("1.0"),
-         words(r"\<[2-6]\d{3}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})\>"), check="luhn"),
+         words(r"\<[2-6]\d{3}(?:[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})\>"), check="luhn", shortest=13),
     Rule("person", "PERSON", Decimal("0.85"),
-         words(r"\<(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?")),
+         words(r"\<(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?"), guard=("Mr", "Ms", "Dr", "Prof")),
     Rule("date_time", "DATE_TIME", Decimal("0.6"),
          words(r"\<\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2})?Z?)?\>|\<\d{1,2}/\d{1,2}/\d{4}\>")),
     Rule("phone_number", "PHONE_NUMBER", Decimal("0.5"),
@@ -70,7 +72,7 @@ _BUILTIN = (
     Rule("url", "URL", Decimal("0.5"), words(r"""\<(?:https?://|www\.)[^\s"<>]+"""),
          guard=("http://", "https://", "www.")),
     Rule("iban_code", "IBAN_CODE", Decimal("1.0"),
-         words(r"\<[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\>"), check="mod97"),
+         words(r"\<[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\>"), check="mod97", shortest=12),
     Rule("us_ssn", "US_SSN", Decimal("0.5"), words(r"\<\d{3}-\d{2}-\d{4}\>"), check="ssn", guard=("-",)),
     Rule("us_itin", "US_ITIN", Decimal("0.5"),
          words(r"\<9\d{2}-(?:5\d|6[0-5]|7\d|8[0-8]|9[0-24-9])-\d{4}\>"), guard=("-",)),
@@ -82,7 +84,7 @@ _BUILTIN = (
     Rule("uk_nhs", "UK_NHS", Decimal("0.3"), words(r"\<\d{3}[ -]?\d{3}[ -]?\d{4}\>"), check="mod11",
          cue=("nhs",)),
     Rule("medical_license", "MEDICAL_LICENSE", Decimal("0.6"), words(r"\<[A-Z]{2}\d{7}\>"), check="dea"),
-    Rule("crypto", "CRYPTO", Decimal("1.0"), words(r"\<[13][1-9A-HJ-NP-Za-km-z]{25,33}\>"), check="base58"),
+    Rule("crypto", "CRYPTO", Decimal("1.0"), words(r"\<[13][1-9A-HJ-NP-Za-km-z]{25,33}\>"), check="base58", shortest=26),
 )
 BUILTIN_RULES: tuple[Rule, ...] = tuple(
     replace(r, has_digit=r.name not in ("email_address", "person", "ipv6", "url"), plain_words_apart=True) for r in _BUILTIN
@@ -158,7 +160,10 @@ def usable_rules(checked: list[tuple[Row, str | None]]) -> tuple[Rule, ...]:
     """The checked rules that have no reason against them, ordered by rule_id."""
     used = sorted((r for r, reason in checked if reason is None), key=lambda r: r.rule_id)
     return tuple(
-        Rule(r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex), needs=without_boundaries(r.regex), has_digit=holds_digit(r.regex))
+        Rule(
+            r.name, r.entity, Decimal(r.score), plain_boundaries(r.regex), needs=without_boundaries(r.regex),
+            has_digit=holds_digit(r.regex), plain_words_apart=keeps_off_plain_words(r.regex),
+        )
         for r in used
     )
 
